@@ -82,12 +82,15 @@ def next_value_label(df: DataFrame, value: str, key: str, time_col: str, tiebrea
     )
     order = [t.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]]
     w = Window.partitionBy("_gk").orderBy(*order)
-    within = bucketed.withColumn("_lead", F.lead(value).over(w)).withColumn(
-        "_last", F.lead(F.lit(True)).over(w).isNull())
+    within = (bucketed.withColumn("_lead", F.lead(value).over(w))
+              .withColumn("_last", F.lead(F.lit(True)).over(w).isNull()))
+    # Each bucket's first value: aggregated on every partition before the
+    # shuffle, so only one small row per bucket and partition moves.
     firsts = bucketed.groupBy("_gk").agg(
-        F.min(F.struct(t.alias("t"), *[F.col(c) for c in tiebreak], F.col(value).alias("v"))).getField("v").alias("_first"))
+        F.min(F.struct(t.alias("t"), *[F.col(c) for c in tiebreak], F.col(value).alias("v"))).getField("v")
+        .alias("_first_value"))
     wb = Window.partitionBy(F.col("_gk.k")).orderBy(F.col("_gk.d").asc_nulls_first(), F.col("_gk.f").asc_nulls_first())
-    following = firsts.select("_gk", F.lead("_first").over(wb).alias("_next_first"))
+    following = firsts.select("_gk", F.lead("_first_value").over(wb).alias("_next_first"))
     joined = within.join(following, "_gk", "left")
     return joined.withColumn(out, F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col("_lead"))).drop(
         "_gk", "_lead", "_last", "_next_first")
@@ -104,7 +107,7 @@ def category_codebook(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMN
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.column", "p.value")
-    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).persist()
     valued = counts.where(F.col("value").isNotNull())
     ranked = ordinal_rank(valued, F.struct((-F.col("rows")).alias("r"), F.col("value").alias("v")), ["column"])
     coded = ranked.select("column", "value", "rows", (F.col("rank") - 1).cast("double").alias("code"))
@@ -145,6 +148,8 @@ def bar_features(bars: DataFrame, tz: str = "UTC", order_cols: Sequence[str] = (
     parsed = parse_bar_fields(bars, tz)
     ranged = relative_range(parsed)
     labelled = next_value_label(ranged, "pct_change", "isin", "gmt_datetime", list(order_cols), "next_pct_change")
-    book = category_codebook(bars)
+    # The code book is small (one row per distinct value) and feeds three
+    # joins, so it is computed once and kept in memory.
+    book = category_codebook(bars).persist()
     coded = encode_categories(labelled, CATEGORY_COLUMNS, book)
     return coded.select(*keep, *FEATURE_COLUMNS)
