@@ -25,7 +25,7 @@ class LinearModel:
 
     def score(self, features: str | Column = "features") -> Column:
         """The prediction as a column expression over a dense feature array."""
-        return linear_score(features, F.lit(self.intercept), F.array(*[F.lit(float(w)) for w in self.weights]))
+        return linear_score(features, F.lit(float(self.intercept)), [F.lit(float(w)) for w in self.weights])
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,17 @@ class Variant:
     model: LinearModel
 
 
-def linear_score(features: str | Column, intercept: Column, weights: Column) -> Column:
-    """``intercept + sum(w_i * x_i)`` summed left to right over the feature positions."""
+def linear_score(features: str | Column, intercept: Column, weights: list[Column]) -> Column:
+    """``intercept + sum(w_i * x_i)`` summed left to right over the feature positions.
+
+    Written out term by term (the width is known), so it compiles to plain
+    arithmetic instead of an interpreted array lambda.
+    """
     x = F.col(features) if isinstance(features, str) else features
-    terms = F.zip_with(x, weights, lambda a, b: a * b)
-    return F.aggregate(terms, intercept.cast("double"), lambda acc, t: acc + t)
+    total = intercept.cast("double")
+    for i, w in enumerate(weights):
+        total = total + F.get(x, i) * w
+    return total
 
 
 def score_linear(df: DataFrame, model: LinearModel, features: str = "features", out: str = "prediction") -> DataFrame:
@@ -79,9 +85,11 @@ def score_variants(df: DataFrame, variants: Sequence[Variant], key: str, mode: s
         chosen = df.withColumn("_v", F.element_at(specs, idx + 1))
     else:
         raise ValueError(f"unknown mode {mode!r}; use 'split' or 'shadow'")
+    width = len(variants[0].model.weights)
+    weights = [F.get(F.col("_v.w"), i) for i in range(width)]
     return chosen.select(
         "*", F.col("_v.name").alias("variant"),
-        linear_score(features, F.col("_v.b"), F.col("_v.w")).alias("prediction"),
+        linear_score(features, F.col("_v.b"), weights).alias("prediction"),
     ).drop("_v")
 
 

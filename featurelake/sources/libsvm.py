@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.ml.functions import array_to_vector, vector_to_array
 
-# A decimal number (label or feature value) and one index:value token.
-NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
-TOKEN = rf"^(\d+):({NUMBER})\z"
+# A decimal number (label or feature value); a whole line is a label followed
+# by index:value tokens separated by blanks.
+NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+LINE = rf"^{NUMBER}(?:[ \t]+\d+:{NUMBER})*\z"
 
 
 def parse_libsvm(df: DataFrame, line_col: str = "line", num_features: int = 8) -> DataFrame:
@@ -25,32 +26,27 @@ def parse_libsvm(df: DataFrame, line_col: str = "line", num_features: int = 8) -
     token is ``index:value`` with an integer index in 1..num_features,
     indices strictly increasing.  Absent indices are 0.0.  For invalid lines
     ``label`` and ``features`` are NULL.
+
+    The checks are one whole-line pattern plus array functions that compile
+    to generated code (no per-token lambdas).
     """
     body = F.regexp_replace(F.col(line_col), r"^[ \t]+|[ \t]+\z", "")
-    tokens = F.split(body, r"[ \t]+")
-    tail = F.slice(tokens, 2, 1_000_000)
-    idx = F.transform(tail, lambda t: F.regexp_extract(t, TOKEN, 1).try_cast("int"))
-    vals = F.transform(tail, lambda t: F.regexp_extract(t, TOKEN, 2).try_cast("double"))
+    idx = F.regexp_extract_all(body, F.lit(r"[ \t](\d+):"), 1).try_cast("array<int>")
+    vals = F.regexp_extract_all(body, F.lit(rf":({NUMBER})"), 1).try_cast("array<double>")
     valid = (
-        (body != "")
-        & F.element_at(tokens, 1).rlike(rf"^{NUMBER}\z")
-        & F.forall(tail, lambda t: t.rlike(TOKEN))
-        & F.forall(idx, lambda i: (i >= 1) & (i <= num_features))
+        body.rlike(LINE)
+        & (F.size(F.array_compact(idx)) == F.size(idx))
+        & (F.coalesce(F.array_min(idx), F.lit(1)) >= 1)
+        & (F.coalesce(F.array_max(idx), F.lit(1)) <= num_features)
         & (F.array_sort(idx) == idx)
         & (F.size(F.array_distinct(idx)) == F.size(idx))
     )
-    pairs = F.arrays_zip(idx.alias("i"), vals.alias("v"))
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)),
-        lambda k: F.aggregate(pairs, F.lit(0.0), lambda acc, p: F.when(p["i"] == k, p["v"]).otherwise(acc)),
-    )
+    dense = F.array(*[F.coalesce(F.get(vals, F.array_position(idx, k) - 1), F.lit(0.0))
+                      for k in range(1, num_features + 1)])
     valid = F.coalesce(valid, F.lit(False))
-    return df.select(
-        "*",
-        F.when(valid, F.element_at(tokens, 1).try_cast("double")).alias("label"),
-        F.when(valid, dense).alias("features"),
-        valid.alias("valid"),
-    )
+    label = F.regexp_extract(body, rf"^({NUMBER})", 1).try_cast("double")
+    return df.select("*", F.when(valid, label).alias("label"), F.when(valid, dense).alias("features"),
+                     valid.alias("valid"))
 
 
 def feature(i: int, col: str = "features") -> Column:
@@ -85,12 +81,3 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
     """Read a LIBSVM folder into ``label`` and a dense ``features`` array."""
     raw = spark.read.format("libsvm").option("numFeatures", num_features).load(path)
     return raw.select("label", vector_to_array("features").alias("features"))
-
-
-def libsvm_text(label: Column, features: Column) -> Column:
-    """One LIBSVM line from a label and a dense array (zero entries left out)."""
-    entries = F.filter(
-        F.transform(features, lambda v, i: F.when(v != 0, F.concat((i + 1).cast("string"), F.lit(":"), v.cast("string")))),
-        lambda s: s.isNotNull(),
-    )
-    return F.concat_ws(" ", label.cast("string"), F.array_join(entries, " "))
