@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.functions.labels import ceil_predictions
 from featurelake.operators.ranking import ordinal_rank
 
 ALL = "all"
@@ -58,7 +59,7 @@ def rmse(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] =
 def ape_ceil(label: str, prediction: str, absolute_label: bool = False) -> Column:
     """``|label - ceil(prediction)| / label`` (``/ |label|`` when asked); NULL for a zero label."""
     denom = F.abs(F.col(label)) if absolute_label else F.col(label)
-    return F.try_divide(F.abs(F.col(label) - F.ceil(F.col(prediction)).cast("double")), F.when(denom != 0, denom))
+    return F.try_divide(F.abs(F.col(label) - ceil_predictions(prediction)), F.when(denom != 0, denom))
 
 
 def mdape(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = (),

@@ -33,18 +33,6 @@ MAX_BUCKETS = 1024
 SAMPLES_PER_BUCKET = 40
 
 
-def order_key(*cols: Column | str, descending: Sequence[str] = ()) -> Column:
-    """Pack ordering columns into one struct; names in ``descending`` are negated (numeric only)."""
-    fields = []
-    for c in cols:
-        name = c if isinstance(c, str) else None
-        col = F.col(c) if isinstance(c, str) else c
-        if name is not None and name in descending:
-            col = -col
-        fields.append(col.alias(name) if name else col)
-    return F.struct(*fields)
-
-
 def _literal_like(value, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StructType):
         return F.struct(*[
@@ -121,3 +109,16 @@ def ordinal_rank(df: DataFrame, key: Column, group_cols: Sequence[str] = (), ran
             cond = cond & keyed[g].eqNullSafe(renamed[f"_g{i}"])
         joined = keyed.join(renamed, cond, "left").drop(renamed["_b"]).drop(*[f"_g{i}" for i in range(len(group_cols))])
     return joined.withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_rk", "_b", "_local", "_off")
+
+
+def preview(df: DataFrame, order: Sequence[Column], n: int = 20, offset: int = 0,
+            position_col: str = "position") -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + n`` in ``order`` (which should be total), with their 1-based position.
+
+    Spark plans this as a top-k per partition and one small merge, so only
+    ``offset + n`` rows per partition move, however large the table.
+    """
+    top = df.orderBy(*order).offset(offset).limit(n)
+    # At most n rows remain, so a single-partition window is bounded.
+    pos = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
+    return top.select(pos.cast("bigint").alias(position_col), *df.columns)

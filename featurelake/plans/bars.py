@@ -6,11 +6,12 @@ Parquet tables and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.bar_checks import bar_quality_report, current_bars
 from featurelake.operators.features import bar_features, category_codebook
+from featurelake.operators.ranking import preview
 from featurelake.operators.splits import split_weighted
 from featurelake.session import scratch_path
 from featurelake.tables import read_table
@@ -45,17 +46,10 @@ def bar_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_preview(bars: DataFrame, n: int = 20, offset: int = 0) -> DataFrame:
-    """Rows ``offset + 1`` to ``offset + n`` by (received_at, file_path, line_no), with their position.
-
-    Spark runs this as a top-k per partition and one small merge, so only
-    ``offset + n`` rows per partition ever move.
-    """
+    """Rows ``offset + 1`` to ``offset + n`` by (received_at, file_path, line_no), with their position."""
     order = [F.col("received_at").asc_nulls_first(), F.col("file_path").asc_nulls_first(),
              F.col("line_no").asc_nulls_first()]
-    top = bars.orderBy(*order).offset(offset).limit(n)
-    # At most n rows remain, so a single-partition window is bounded.
-    pos = F.row_number().over(Window.orderBy(*order)) + F.lit(offset)
-    return top.select(pos.cast("bigint").alias("position"), *BAR_TABLE_COLUMNS)
+    return preview(bars.select(*BAR_TABLE_COLUMNS), order, n, offset)
 
 
 def bar_preview_job(spark: SparkSession, tables_dir: str, n: int = 20, offset: int = 0) -> DataFrame:

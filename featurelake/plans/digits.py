@@ -9,8 +9,6 @@ report on predictions.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
@@ -19,8 +17,10 @@ from pyspark.sql import functions as F
 
 from featurelake.functions.arrays import (one_hot, reshape_rows, scale_pixels, softmax, softmax_cross_entropy,
                                           top_class, unsigned_bytes)
+from featurelake.functions.labels import binarize_label
 from featurelake.models.registry import save_model
 from featurelake.models.training import array_to_vector_stage, fit_pipeline
+from featurelake.models.tuning import random_search
 from featurelake.operators.conv import conv_features, score_with_function
 from featurelake.operators.metrics import accuracy, confusion_matrix
 from featurelake.operators.splits import assign_chunks, split_holdout
@@ -215,7 +215,7 @@ def _zero_detector(train: DataFrame):
 def _detector_inputs(df: DataFrame) -> DataFrame:
     return with_pixels(df).select(
         "record_id", F.transform("pixels", lambda x: x.cast("double")).alias("features"),
-        (F.col("label") == 0).cast("double").alias("target"))
+        binarize_label("label", 0).alias("target"))
 
 
 def digit_zero_scores(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -285,32 +285,20 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
      .write.mode("overwrite").partitionBy("role").parquet(os.path.join(root, "records")))
     fit_rows = _network_inputs(records.where(F.col("role") == "train"))
     check_rows = _network_inputs(records.where(F.col("role") == "validation"))
-    rng = np.random.default_rng(seed)
-    rates = [float(r) for r in rng.uniform(0.01, 0.2, trials)]
     nothing_to_fit = fit_rows.isEmpty()
 
-    def run(trial: int, rate: float):
-        try:
-            if nothing_to_fit:
-                raise ValueError("no training records left after the hold-out")
-            model = fit_pipeline(fit_rows, array_to_vector_stage("features"),
-                                 _network(max_iter, step_size=rate, solver="gd", seed=seed + trial))
-            raw = vector_to_array("rawPrediction")
-            loss = model.transform(check_rows).select(softmax_cross_entropy(raw, "label").alias("l")).agg(
-                F.avg("l")).first()[0]
-            if loss is None:
-                raise ValueError("empty validation set")
-            path = save_model(model, root, f"trial-{trial}")
-            return trial, rate, "Completed", float(loss), path
-        except Exception:
-            return trial, rate, "Failed", None, None
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(lambda a: run(*a), [(i + 1, r) for i, r in enumerate(rates)]))
-    done = [r for r in results if r[2] == "Completed" and r[3] == r[3]]
-    best = min(done, key=lambda r: (r[3], r[0]))[0] if done else None
-    rows = [(t, rate, status, obj, path, t == best) for t, rate, status, obj, path in results]
-    table = spark.createDataFrame(rows, "trial_id int, learning_rate double, status string, objective double, "
-                                        "model_path string, is_best boolean")
+    def run_trial(trial: int, params: dict) -> tuple[float, str]:
+        if nothing_to_fit:
+            raise ValueError("no training records left after the hold-out")
+        model = fit_pipeline(fit_rows, array_to_vector_stage("features"),
+                             _network(max_iter, step_size=params["learning_rate"], solver="gd", seed=seed + trial))
+        raw = vector_to_array("rawPrediction")
+        loss = model.transform(check_rows).select(softmax_cross_entropy(raw, "label").alias("l")).agg(
+            F.avg("l")).first()[0]
+        return loss, save_model(model, root, f"trial-{trial}")
+
+    trials_df = random_search(spark, {"learning_rate": ("uniform", 0.01, 0.2)}, run_trial, trials, parallel, seed)
+    table = trials_df.select("trial_id", F.col("params")["learning_rate"].cast("double").alias("learning_rate"),
+                             "status", "objective", "model_path", "is_best")
     table.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "trials"))
     return spark.read.parquet(os.path.join(root, "trials"))
