@@ -155,14 +155,19 @@ def _fit_boosted(train: DataFrame, rounds: int = 50):
     return fit_pipeline(train, array_to_vector_stage(), boosted_regressor("label", rounds=rounds))
 
 
+def _validation_rmse(model, validation: DataFrame) -> list[tuple[int, float]]:
+    """(round, RMSE) on ``validation`` for the model made of the first ``round`` trees (one distributed pass)."""
+    gbt = model.stages[-1]
+    mse = gbt.evaluateEachIteration(model.stages[0].transform(validation), "squared")
+    return [(i + 1, float(m) ** 0.5) for i, m in enumerate(mse)]
+
+
 def validation_curve_job(spark: SparkSession, tables_dir: str, seed: int = 42, rounds: int = 50) -> DataFrame:
     """Validation RMSE of boosted trees after each boosting round."""
     split = _split_specimens(spark, tables_dir, seed)
     model = _fit_boosted(split.where(F.col("split") == "train"), rounds)
-    gbt = model.stages[-1]
-    validation = model.stages[0].transform(split.where(F.col("split") == "validation"))
-    mse = gbt.evaluateEachIteration(validation, "squared")
-    return spark.createDataFrame([(i + 1, float(m) ** 0.5) for i, m in enumerate(mse)], "round int, rmse double")
+    curve = _validation_rmse(model, split.where(F.col("split") == "validation"))
+    return spark.createDataFrame(curve, "round int, rmse double")
 
 
 def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = 42,
@@ -177,6 +182,10 @@ def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str
         write_libsvm(split.where(F.col("split") == name), os.path.join(root, "libsvm", name))
     model = _fit_boosted(split.where(F.col("split") == "train"), rounds)
     save_model(model, root, "ring-boosted")
+    # Validation error after every boosting round, kept beside the model.
+    curve = _validation_rmse(model, split.where(F.col("split") == "validation"))
+    spark.createDataFrame(curve, "round int, rmse double").coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(root, "validation_curve"))
     test = assign_batches(split.where(F.col("split") == "test"), "specimen_id", batch_size)
     scored = model.transform(test).select("specimen_id", "batch", "label", "prediction")
     # Each measure is a one-row aggregate; the report is assembled from those scalars.

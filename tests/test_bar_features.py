@@ -88,5 +88,42 @@ def test_lead_crosses_buckets_and_gaps(spark):
 def test_window_plan_has_one_big_exchange(spark, sf001):
     """The label window shuffles the bar table once; no row-at-a-time Python UDF appears."""
     from featurelake.plans.bars import bar_features_job
-    plan = bar_features_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    df = bar_features_job(spark, sf001)
+    df.createOrReplaceTempView("plan_probe")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_probe").first()[0]
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # The label window is partitioned by (instrument, day bucket), never by the instrument alone.
+    assert "Window" in plan and "_gk" in plan
+
+
+def test_current_bars_merge_by_day_equals_one_batch(spark, tmp_dir):
+    from featurelake.operators.bar_checks import current_bars, merge_batches
+
+    rows = [
+        ("d1/a.csv", 2, "S", "I1", "FUT", "1", "2", "1", "1.5", "1", "1", "2020-01-01", "08:00", "2020-01-01 20:00:00"),
+        ("d1/a.csv", 3, "S", "I1", "FUT", "1", "2", "1", "1.6", "1", "1", "2020-01-01", "08:01", "2020-01-01 20:00:00"),
+        # made-up correction delivered the next day, and a late bar delivered two days later
+        ("d2/b.csv", 2, "S", "I1", "FUT", "1", "2", "1", "1.7", "1", "1", "2020-01-01", "08:00", "2020-01-02 20:00:00"),
+        ("d3/c.csv", 2, "S", "I2", "OPT", "3", "4", "3", "3.5", "1", "1", "2020-01-01", "08:00", "2020-01-03 20:00:00"),
+        ("d3/c.csv", 3, "S", None, "OPT", "3", "4", "3", "3.5", "1", "1", "2020-01-01", "08:00", "2020-01-03 20:00:00"),
+    ]
+    schema = ", ".join(f"{c} {'int' if c == 'line_no' else 'string'}" for c in COLS) + ", received_at string"
+    df = spark.createDataFrame(rows, schema).withColumn("received_at", F.to_timestamp("received_at"))
+    days = [df.where(F.col("file_path").startswith(d)) for d in ("d1", "d2", "d3")]
+    path = merge_batches(spark, tmp_dir + "/current", days + [days[1]])
+    merged = sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert merged == sorted(map(tuple, current_bars(df).collect()))
+    closes = {(r[0], r[1].strftime("%H:%M")): r[7] for r in merged}
+    assert closes == {("I1", "08:00"): 1.7, ("I1", "08:01"): 1.6, ("I2", "08:00"): 3.5}
+
+
+def test_scans_are_pruned_and_filtered(spark, sf001):
+    from featurelake.plans.bars import weighted_split_job
+    from featurelake.plans.digits import valid_digits
+
+    def formatted(df):
+        df.createOrReplaceTempView("plan_probe")
+        return spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_probe").first()[0]
+
+    assert "ReadSchema: struct<file_path:string,line_no:int>" in formatted(weighted_split_job(spark, sf001))
+    assert "EqualTo(subset,test)" in formatted(valid_digits(spark, sf001, "test"))
