@@ -18,7 +18,7 @@ from featurelake.models.training import array_to_vector_stage, boosted_regressor
 from featurelake.operators.metrics import ALL, approx_mdape, mdape, rmse, with_overall
 from featurelake.operators.scoring import LinearModel, Variant, score_linear, score_variants, scoring_payloads
 from featurelake.operators.splits import assign_batches, split_exact
-from featurelake.session import scratch_path
+from featurelake.session import scratch_path, stage
 from featurelake.sources.libsvm import (feature, parse_libsvm, quarantine_invalid, read_libsvm, valid_specimens,
                                         write_libsvm)
 from featurelake.tables import read_table
@@ -44,6 +44,11 @@ def _specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_specimens(read_table(spark, tables_dir, "specimens"))
 
 
+def _staged_specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct valid specimens, parsed once into the shared folder for jobs that pass over them several times."""
+    return stage(_specimens(spark, tables_dir), "valid-specimens")
+
+
 def libsvm_parse_job(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Every valid line as label and 8 dense features; invalid lines go to a quarantine table."""
     parsed = parse_libsvm(read_table(spark, tables_dir, "specimens"), "line", NUM_FEATURES)
@@ -53,7 +58,7 @@ def libsvm_parse_job(spark: SparkSession, tables_dir: str, quarantine_path: str
 
 def mdape_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact MdAPE of the rounded-up stand-in prediction, per source and overall."""
-    scored = _specimens(spark, tables_dir).withColumn("prediction", stand_in_prediction())
+    scored = _staged_specimens(spark, tables_dir).withColumn("prediction", stand_in_prediction())
     return mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"], tiebreak=["specimen_id"])
 
 
@@ -79,18 +84,18 @@ def _rmse_by_source(scored: DataFrame) -> DataFrame:
 
 def exact_split_job(spark: SparkSession, tables_dir: str, seed: int = 42, percents=(70, 15, 15)) -> DataFrame:
     """70/15/15 exact split of the distinct valid specimens, leftovers dropped."""
-    return split_exact(_specimens(spark, tables_dir).select("specimen_id"), "specimen_id", seed, percents)
+    return split_exact(_staged_specimens(spark, tables_dir).select("specimen_id"), "specimen_id", seed, percents)
 
 
 def scoring_batches_job(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
     """Consecutive batches of ``size`` specimens in specimen_id order."""
-    batched = assign_batches(_specimens(spark, tables_dir).select("specimen_id"), "specimen_id", size)
+    batched = assign_batches(_staged_specimens(spark, tables_dir).select("specimen_id"), "specimen_id", size)
     return batched.select("specimen_id", "batch", "rank")
 
 
 def scoring_payloads_job(spark: SparkSession, tables_dir: str, size: int = 100) -> DataFrame:
     """One CSV request payload per batch of 100 specimens."""
-    batched = assign_batches(_specimens(spark, tables_dir).select("specimen_id", "features"), "specimen_id", size)
+    batched = assign_batches(_staged_specimens(spark, tables_dir).select("specimen_id", "features"), "specimen_id", size)
     return scoring_payloads(batched, "specimen_id")
 
 
@@ -109,14 +114,14 @@ def variant_scoring_job(spark: SparkSession, tables_dir: str, mode: str = "split
 
 def variant_quality_job(spark: SparkSession, tables_dir: str, variants=DEFAULT_VARIANTS) -> DataFrame:
     """Shadow traffic: every specimen scored by every variant, RMSE and MdAPE per variant."""
-    scored = score_variants(_specimens(spark, tables_dir), variants, "specimen_id", "shadow")
+    scored = score_variants(_staged_specimens(spark, tables_dir), variants, "specimen_id", "shadow")
     errors = rmse(scored, "label", "prediction", ["variant"])
     med = mdape(scored, "label", "prediction", ["variant"], tiebreak=["specimen_id"]).select("variant", "mdape")
     return errors.join(med, "variant", "left").select("variant", "rows", "rmse", "mdape")
 
 
 def _split_specimens(spark: SparkSession, tables_dir: str, seed: int = 42, percents=(70, 15, 15)) -> DataFrame:
-    return split_exact(_specimens(spark, tables_dir), "specimen_id", seed, percents)
+    return split_exact(_staged_specimens(spark, tables_dir), "specimen_id", seed, percents)
 
 
 def libsvm_split_write_job(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = 42) -> DataFrame:
@@ -140,7 +145,7 @@ def model_registry_job(spark: SparkSession, tables_dir: str, root: str | None =
                        name: str = "ring-linear") -> DataFrame:
     """Fit, save and register a regression model, load it back by name and score with both."""
     root = root or scratch_path(spark, "model-registry")
-    data = _specimens(spark, tables_dir)
+    data = _staged_specimens(spark, tables_dir)
     model = fit_pipeline(data, array_to_vector_stage(), linear_regressor("label"))
     location = save_model(model, root, name)
     table = os.path.join(root, "model_table")

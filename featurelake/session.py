@@ -73,3 +73,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared folder for one run's intermediate output."""
     return os.path.join(shared_dir(spark), "featurelake-scratch", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage(df, name: str):
+    """Write ``df`` below the shared folder and return it read back.
+
+    Cuts the lineage before a job makes several passes over an expensive
+    input (parsing, de-duplication): later passes read compact Parquet
+    instead of recomputing, and a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
