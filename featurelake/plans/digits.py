@@ -19,7 +19,7 @@ from featurelake.functions.arrays import (one_hot, reshape_rows, scale_pixels, s
                                           top_class, unsigned_bytes)
 from featurelake.functions.labels import binarize_label
 from featurelake.models.registry import save_model
-from featurelake.models.training import array_to_vector_stage, fit_pipeline
+from featurelake.models.training import array_to_vector_stage, fit_pipeline, spread
 from featurelake.models.tuning import random_search
 from featurelake.operators.conv import conv_features, score_with_function
 from featurelake.operators.metrics import accuracy, confusion_matrix
@@ -183,7 +183,8 @@ def seeded_conv_weights(seed: int = 42, filters1: int = 32, filters2: int = 64)
 
 
 def conv_features_job(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    return conv_features(with_pixels(valid_digits(spark, tables_dir)), "pixels", seeded_conv_weights(seed))
+    # The convolution costs far more per image than moving the image, so few input partitions are spread first.
+    return conv_features(with_pixels(spread(valid_digits(spark, tables_dir))), "pixels", seeded_conv_weights(seed))
 
 
 class SeededLinearDigitModel:
@@ -261,7 +262,7 @@ def digit_network_training_job(spark: SparkSession, tables_dir: str, root: str |
     """A 1,024-unit network on scaled pixels; test records with class probabilities."""
     root = root or scratch_path(spark, "digit-network")
     train = _network_inputs(valid_digits(spark, tables_dir, "train"))
-    model = fit_pipeline(train, array_to_vector_stage("features"), _network(max_iter))
+    model = fit_pipeline(train, array_to_vector_stage("features"), _network(max_iter), spread_first=True)
     save_model(model, root, "digit-network")
     scored = model.transform(_network_inputs(valid_digits(spark, tables_dir, "test")))
     probs = vector_to_array("probability", "float32")
@@ -291,7 +292,8 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
         if nothing_to_fit:
             raise ValueError("no training records left after the hold-out")
         model = fit_pipeline(fit_rows, array_to_vector_stage("features"),
-                             _network(max_iter, step_size=params["learning_rate"], solver="gd", seed=seed + trial))
+                             _network(max_iter, step_size=params["learning_rate"], solver="gd", seed=seed + trial),
+                             spread_first=True)
         raw = vector_to_array("rawPrediction")
         loss = model.transform(check_rows).select(softmax_cross_entropy(raw, "label").alias("l")).agg(
             F.avg("l")).first()[0]
