@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.operators.bar_checks import bar_quality_report, current_bars
+from featurelake.operators.bar_quality import bar_quality_report, current_bars
 from featurelake.operators.features import bar_features, category_codebook
 from featurelake.operators.ranking import preview
 from featurelake.operators.splits import split_weighted

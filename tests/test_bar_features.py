@@ -97,7 +97,7 @@ def test_window_plan_has_one_big_exchange(spark, sf001):
 
 
 def test_current_bars_merge_by_day_equals_one_batch(spark, tmp_dir):
-    from featurelake.operators.bar_checks import current_bars, merge_batches
+    from featurelake.operators.bar_quality import current_bars, merge_batches
 
     rows = [
         ("d1/a.csv", 2, "S", "I1", "FUT", "1", "2", "1", "1.5", "1", "1", "2020-01-01", "08:00", "2020-01-01 20:00:00"),
