@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from featurelake.functions.parsing import compose_utc_timestamp, parse_decimal, parse_long
 from featurelake.operators.ranking import ordinal_rank
+from featurelake.session import stage
 
 # The eleven text columns of a delivered bar file, in delivery order.
 BAR_COLUMNS = [
@@ -107,7 +108,7 @@ def category_codebook(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMN
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.column", "p.value")
-    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")).persist()
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
     valued = counts.where(F.col("value").isNotNull())
     ranked = ordinal_rank(valued, F.struct((-F.col("rows")).alias("r"), F.col("value").alias("v")), ["column"])
     coded = ranked.select("column", "value", "rows", (F.col("rank") - 1).cast("double").alias("code"))
@@ -149,7 +150,8 @@ def bar_features(bars: DataFrame, tz: str = "UTC", order_cols: Sequence[str] = (
     ranged = relative_range(parsed)
     labelled = next_value_label(ranged, "pct_change", "isin", "gmt_datetime", list(order_cols), "next_pct_change")
     # The code book is small (one row per distinct value) and feeds three
-    # joins, so it is computed once and kept in memory.
-    book = category_codebook(bars).persist()
+    # joins, so it is computed once and written as a snapshot of this run
+    # (a cache could serve an older snapshot of the same path).
+    book = stage(category_codebook(bars), "category-codebook")
     coded = encode_categories(labelled, CATEGORY_COLUMNS, book)
     return coded.select(*keep, *FEATURE_COLUMNS)
