@@ -26,9 +26,13 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters \s stands for in the patterns above.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def _strip(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind (``trim`` removes spaces only)."""
-    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+    """Remove leading and trailing white space of any kind (plain ``trim`` removes spaces only)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def parse_decimal(c) -> Column:
@@ -53,13 +57,13 @@ def compose_utc_timestamp(date_col, time_col, tz: str = "UTC") -> Column:
     d = _col(date_col)
     t = _col(time_col)
     ok = d.rlike(DATE_PATTERN) & t.rlike(TIME_PATTERN)
-    year = F.regexp_extract(d, DATE_PATTERN, 1).cast("int")
-    month = F.regexp_extract(d, DATE_PATTERN, 2).cast("int")
-    day = F.regexp_extract(d, DATE_PATTERN, 3).cast("int")
-    hour = F.regexp_extract(t, TIME_PATTERN, 1).cast("int")
-    minute = F.regexp_extract(t, TIME_PATTERN, 2).cast("int")
-    sec_text = F.regexp_extract(t, TIME_PATTERN, 4)
-    second = F.when(sec_text == "", F.lit(0)).otherwise(sec_text.cast("int")).cast("decimal(16,6)")
+    # Once the patterns match, every part sits at a fixed position.
+    year = F.substring(d, 1, 4).try_cast("int")
+    month = F.substring(d, 6, 2).try_cast("int")
+    day = F.substring(d, 9, 2).try_cast("int")
+    hour = F.substring(t, 1, 2).try_cast("int")
+    minute = F.substring(t, 4, 2).try_cast("int")
+    second = F.when(F.length(t) == 8, F.substring(t, 7, 2).try_cast("int")).otherwise(F.lit(0)).cast("decimal(16,6)")
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(tz))
     # make_timestamp accepts second = 60 (rolls over); the text form does not.
     return F.when(ok & (second < 60), ts).cast("timestamp")
