@@ -133,3 +133,13 @@ def best_trial(trials: DataFrame, param: str = "learning_rate") -> DataFrame:
         "search_id", "b.trial_id", "b.objective",
         parse_decimal(F.element_at(F.col("b.params"), F.lit(param))).alias(param),
         "b.params", "b.model_path")
+
+
+def stage_durations(polls: DataFrame) -> DataFrame:
+    """Per run and stage: first and last poll time, the span in seconds, poll count and current state."""
+    spans = polls.groupBy("run_id", "stage").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("polls"))
+    spans = spans.withColumn("seconds", (F.unix_micros("last_ts") - F.unix_micros("first_ts")) / F.lit(1_000_000.0))
+    states = latest_run_state(polls).select("run_id", "stage", "state")
+    return spans.join(states, ["run_id", "stage"]).select(
+        "run_id", "stage", "first_ts", "last_ts", "seconds", "polls", "state")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.bar_quality import bar_quality_report, current_bars
-from featurelake.operators.features import bar_features, category_codebook
+from featurelake.operators.features import bar_features, category_codebook, next_value_label, parse_bar_fields
 from featurelake.operators.ranking import preview
 from featurelake.operators.splits import split_weighted
 from featurelake.session import scratch_path
@@ -61,3 +61,24 @@ def weighted_split_job(spark: SparkSession, tables_dir: str, seed: int = 42,
     """Every bar assigned to train, validation or test from a seeded hash of its key."""
     bars = read_table(spark, tables_dir, "bars").select("file_path", "line_no")
     return split_weighted(bars, ["file_path", "line_no"], seed, weights)
+
+
+def bar_gap_report(bars: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
+    """Bars whose instrument's next bar comes more than ``min_gap_hours`` later.
+
+    The next bar is found with the same skew-safe window as the next-bar
+    label (instrument and day buckets), so a label that spans such a gap can
+    be spotted or dropped.  Bars without a time, and last bars, are not listed.
+    """
+    parsed = parse_bar_fields(bars).where(F.col("isin").isNotNull())
+    nxt = next_value_label(parsed.withColumn("_t", F.col("gmt_datetime")), "_t", "isin", "gmt_datetime",
+                           ["file_path", "line_no"], "next_gmt_datetime")
+    gap = (F.unix_micros("next_gmt_datetime") - F.unix_micros("gmt_datetime")) / F.lit(3_600_000_000.0)
+    return nxt.where(F.col("gmt_datetime").isNotNull()).select(
+        "isin", "file_path", "line_no", "gmt_datetime", "next_gmt_datetime", gap.alias("gap_hours")
+    ).where(F.col("gap_hours") > min_gap_hours)
+
+
+def bar_gap_job(spark: SparkSession, tables_dir: str, min_gap_hours: float = 24.0) -> DataFrame:
+    """Bars followed by a gap of more than a day before the instrument's next bar."""
+    return bar_gap_report(read_table(spark, tables_dir, "bars"), min_gap_hours)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.runs import (best_trial, extract_log_metrics, latest_run_state, metric_history,
-                                        trial_status_counts)
+                                        stage_durations, trial_status_counts)
 from featurelake.tables import read_table
 
 
@@ -44,3 +44,8 @@ def trial_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def best_trial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_trial(read_table(spark, tables_dir, "trials"))
+
+
+def stage_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each run stage has been polled, with its current state."""
+    return stage_durations(read_table(spark, tables_dir, "run_polls"))
