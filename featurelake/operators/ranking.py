@@ -84,6 +84,10 @@ def ordinal_rank(df: DataFrame, key: Column, group_cols: Sequence[str] = (), ran
     full_key = F.struct(*[F.col(g) for g in group_cols], key.alias("_k")) if group_cols else key
     keyed = df.withColumn("_rk", full_key)
     bucket_expr, nb = range_buckets(keyed, "_rk", total_rows)
+    if nb == 1:
+        # The whole input is at most ROWS_PER_BUCKET rows: one bounded window suffices.
+        w = Window.partitionBy(*group_cols).orderBy("_rk") if group_cols else Window.orderBy("_rk")
+        return keyed.withColumn(rank_col, F.row_number().over(w).cast("bigint")).drop("_rk")
     keyed = keyed.withColumn("_b", bucket_expr)
     within = Window.partitionBy("_b", *group_cols).orderBy("_rk")
     keyed = keyed.withColumn("_local", F.row_number().over(within))
