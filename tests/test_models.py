@@ -90,3 +90,18 @@ def test_random_search_is_seeded_and_picks_least(spark):
     done = [r for r in rows.values() if r["status"] == "Completed"]
     best = min(done, key=lambda r: (r["objective"], r["trial_id"]))
     assert [r["trial_id"] for r in rows.values() if r["is_best"]] == [best["trial_id"]]
+
+
+def test_ring_workflow_beats_median_predictor(spark, sf001):
+    from featurelake.operators.metrics import mdape
+    from featurelake.plans.specimens import _split_specimens, ring_regression_workflow_job
+
+    report = ring_regression_workflow_job(spark, sf001, rounds=10).first()
+    split = _split_specimens(spark, sf001)
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    assert (report["train_rows"], report["validation_rows"], report["test_rows"]) == (
+        sizes["train"], sizes["validation"], sizes["test"])
+    median = split.where("split = 'train'").agg(F.median("label")).first()[0]
+    baseline = mdape(split.where("split = 'test'").withColumn("prediction", F.lit(median)), "label", "prediction",
+                     absolute_label=True).first()["mdape"]
+    assert report["test_mdape"] < baseline
