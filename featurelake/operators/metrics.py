@@ -17,6 +17,8 @@ from featurelake.functions.labels import ceil_predictions
 from featurelake.operators.ranking import ordinal_rank
 
 ALL = "all"
+# Per-group tables with at most this many groups are broadcast to joins.
+BROADCAST_GROUPS = 100_000
 
 
 def with_overall(df: DataFrame, group: str, label: str = ALL) -> DataFrame:
@@ -42,7 +44,10 @@ def exact_median(df: DataFrame, value: str, group_cols: Sequence[str], out: str
     for g in group_cols:
         c = ranked[g].eqNullSafe(counts[g])
         cond = c if cond is None else cond & c
-    middle = ranked.join(F.broadcast(counts), cond).select(
+    # One row per group; broadcast only while the number of groups is small.
+    if counts.count() <= BROADCAST_GROUPS:
+        counts = F.broadcast(counts)
+    middle = ranked.join(counts, cond).select(
         *[ranked[g] for g in group_cols], ranked[value], ranked["_r"], counts["_n"])
     lo = F.floor((F.col("_n") + 1) / 2)
     hi = F.floor(F.col("_n") / 2) + 1
@@ -69,22 +74,20 @@ def mdape(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str]
     Returns ``rows`` (all rows), ``zero_labels`` (rows left out) and ``mdape``.
     """
     group_cols = list(group_cols)
+    overall = not group_cols
+    if overall:
+        # The whole table as one group keyed by a constant, so the two parts meet in an equi-join.
+        df, group_cols = df.withColumn("_all", F.lit(1)), ["_all"]
     scored = df.withColumn("_e", ape_ceil(label, prediction, absolute_label))
     counts = scored.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 0).alias("zero_labels"))
     med = exact_median(scored.where(F.col(label) != 0), "_e", group_cols, out="mdape", tiebreak=tiebreak)
-    if not group_cols:
-        return _single(counts, med)
     cond = None
     for g in group_cols:
         c = counts[g].eqNullSafe(med[g])
         cond = c if cond is None else cond & c
-    return counts.join(med, cond, "left").select(*[counts[g] for g in group_cols], "rows", "zero_labels", "mdape")
-
-
-def _single(counts: DataFrame, med: DataFrame) -> DataFrame:
-    """Attach a one-row-or-empty median to a one-row count table."""
-    return counts.withColumn("_one", F.lit(1)).join(med.withColumn("_one", F.lit(1)), "_one", "left").drop("_one")
+    out = counts.join(med, cond, "left").select(*[counts[g] for g in group_cols], "rows", "zero_labels", "mdape")
+    return out.drop("_all") if overall else out
 
 
 def approx_mdape(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = (),
