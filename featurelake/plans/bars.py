@@ -6,7 +6,7 @@ Parquet tables and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators.bar_quality import bar_quality_report, current_bars
@@ -82,3 +82,39 @@ def bar_gap_report(bars: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
 def bar_gap_job(spark: SparkSession, tables_dir: str, min_gap_hours: float = 24.0) -> DataFrame:
     """Bars followed by a gap of more than a day before the instrument's next bar."""
     return bar_gap_report(read_table(spark, tables_dir, "bars"), min_gap_hours)
+
+
+def _utc_day(ts_col: str) -> F.Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86_400)).cast("int"))
+
+
+def late_delivery_report(bars: DataFrame) -> DataFrame:
+    """Per delivery day: bars received, bars received a day or more after their bar date, and corrections.
+
+    A correction is a bar (instrument and bar time) delivered again in a later
+    file with a different close.  Deliveries of one bar are ordered by
+    (received_at, file_path, line_no) in a window keyed by instrument and bar
+    time, so no window holds more than one bar's deliveries.
+    """
+    parsed = parse_bar_fields(bars)
+    w = Window.partitionBy("isin", "gmt_datetime").orderBy("received_at", "file_path", "line_no")
+    keyed = F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull()
+    prev_file = F.lag("file_path").over(w)
+    prev_close = F.lag("endprice").over(w)
+    flagged = parsed.select(
+        _utc_day("received_at").alias("delivery_day"),
+        (F.datediff(_utc_day("received_at"), _utc_day("gmt_datetime")) >= 1).alias("late"),
+        F.when(keyed, prev_file.isNotNull() & (prev_file != F.col("file_path"))
+               & ~prev_close.eqNullSafe(F.col("endprice"))).alias("correction"),
+    )
+    return flagged.groupBy("delivery_day").agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.count_if(F.col("late")).alias("late_bars"),
+        F.count_if(F.col("correction")).alias("corrections"),
+    )
+
+
+def late_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late bars and corrected closes per delivery day."""
+    return late_delivery_report(read_table(spark, tables_dir, "bars"))
