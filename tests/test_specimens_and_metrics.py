@@ -79,3 +79,31 @@ def test_variant_routing_and_shadow(spark):
     assert {r["prediction"] for r in split.where("variant = 'a'").collect()} == {9.0}
     shadow = score_variants(df.limit(10), variants, "specimen_id", "shadow")
     assert shadow.count() == 20
+
+
+def test_approx_mdape_rank_error_bound(spark):
+    import random
+
+    from featurelake.operators.metrics import approx_mdape
+
+    rnd = random.Random(5)
+    rows = [(float(rnd.randint(1, 30)), rnd.uniform(0, 40)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "label double, prediction double")
+    got = approx_mdape(df, "label", "prediction").first()["mdape_approx"]
+    errors = sorted(abs(y - math.ceil(p)) / y for y, p in rows)
+    n = len(errors)
+    assert got in errors
+    ranks = [i + 1 for i, e in enumerate(errors) if e == got]
+    assert any(abs(r - n / 2) <= 0.01 * n for r in ranks)
+
+
+def test_payload_values_read_back(spark):
+    from featurelake.operators.scoring import scoring_payloads
+    from featurelake.operators.splits import assign_batches
+
+    rows = [(i, [i / 7.0, 1e-5 * i, 0.0, -2.5, 1e10, 0.1, 0.2, 0.3]) for i in range(250)]
+    df = spark.createDataFrame(rows, "specimen_id long, features array<double>")
+    out = scoring_payloads(assign_batches(df, "specimen_id", 100), "specimen_id").orderBy("batch").collect()
+    assert [r["rows"] for r in out] == [100, 100, 50]
+    lines = [line for r in out for line in r["payload"].split("\n")]
+    assert [[float(v) for v in line.split(",")] for line in lines] == [f for _, f in rows]
