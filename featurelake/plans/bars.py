@@ -118,3 +118,25 @@ def late_delivery_report(bars: DataFrame) -> DataFrame:
 def late_delivery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late bars and corrected closes per delivery day."""
     return late_delivery_report(read_table(spark, tables_dir, "bars"))
+
+
+def instrument_activity(bars: DataFrame) -> DataFrame:
+    """Per instrument and bar date (UTC): bars, traded contracts and trades, first and last bar time.
+
+    Bars without an instrument or a valid time are left out.  The grouping
+    key includes the day, and the sums are combined on each partition before
+    the shuffle, so a busy instrument never lands whole in one task.
+    """
+    parsed = parse_bar_fields(bars).where(F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull())
+    return parsed.groupBy("isin", _utc_day("gmt_datetime").alias("bar_date")).agg(
+        F.count(F.lit(1)).alias("bars"),
+        F.sum("numberofcontracts").alias("contracts"),
+        F.sum("numberoftrades").alias("trades"),
+        F.min("gmt_datetime").alias("first_bar"),
+        F.max("gmt_datetime").alias("last_bar"),
+    )
+
+
+def instrument_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily activity of every instrument in the bar feed."""
+    return instrument_activity(read_table(spark, tables_dir, "bars"))
