@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators.bar_quality import bar_quality_report, current_bars
-from featurelake.operators.features import bar_features, category_codebook, next_value_label, parse_bar_fields
+from featurelake.operators.features import (bar_features, category_codebook, next_value_label, parse_bar_fields,
+                                            relative_range)
+from featurelake.operators.metrics import exact_median
 from featurelake.operators.ranking import preview
 from featurelake.operators.splits import split_weighted
 from featurelake.session import scratch_path
@@ -140,3 +142,26 @@ def instrument_activity(bars: DataFrame) -> DataFrame:
 def instrument_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily activity of every instrument in the bar feed."""
     return instrument_activity(read_table(spark, tables_dir, "bars"))
+
+
+def segment_range_summary(bars: DataFrame) -> DataFrame:
+    """Per market segment (exact text) and bar date: bars with a range, mean and exact median of pct_change.
+
+    The median is the distributed exact median, so a busy segment-day is
+    never gathered into one task.
+    """
+    ranged = relative_range(parse_bar_fields(bars)).where(
+        F.col("gmt_datetime").isNotNull() & F.col("pct_change").isNotNull())
+    keyed = ranged.select("marketsegment", _utc_day("gmt_datetime").alias("bar_date"), "pct_change",
+                          "file_path", "line_no")
+    groups = ["marketsegment", "bar_date"]
+    stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("bars"), F.avg("pct_change").alias("mean_range"))
+    med = exact_median(keyed, "pct_change", groups, out="median_range", tiebreak=["file_path", "line_no"])
+    cond = stats["marketsegment"].eqNullSafe(med["marketsegment"]) & (stats["bar_date"] == med["bar_date"])
+    return stats.join(med, cond, "left").select(stats["marketsegment"], stats["bar_date"], "bars", "mean_range",
+                                                "median_range")
+
+
+def segment_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily distribution of bar ranges per market segment."""
+    return segment_range_summary(read_table(spark, tables_dir, "bars"))
