@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
 from featurelake.models.training import array_to_vector_stage, boosted_regressor, fit_pipeline, linear_regressor
-from featurelake.operators.metrics import ALL, approx_mdape, mdape, rmse, with_overall
+from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall
 from featurelake.operators.scoring import LinearModel, Variant, score_linear, score_variants, scoring_payloads
 from featurelake.operators.splits import assign_batches, split_exact
 from featurelake.session import scratch_path, stage
@@ -205,3 +205,20 @@ def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str
 
 def regression_evaluator(label: str = "label") -> RegressionEvaluator:
     return RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+
+
+def specimen_feature_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source and measurement (1-8): specimens, mean, population standard deviation and exact median.
+
+    The eight features are turned into rows (one per specimen and feature),
+    so every statistic is one grouped aggregation and the median is the
+    distributed exact median.
+    """
+    long = _staged_specimens(spark, tables_dir).select(
+        "source", "specimen_id", F.posexplode("features").alias("pos", "value"))
+    long = long.select("source", (F.col("pos") + 1).alias("feature"), "value", "specimen_id")
+    groups = ["source", "feature"]
+    stats = long.groupBy(*groups).agg(F.count(F.lit(1)).alias("specimens"), F.avg("value").alias("mean"),
+                                      F.stddev_pop("value").alias("stddev"))
+    med = exact_median(long, "value", groups, out="median", tiebreak=["specimen_id"])
+    return stats.join(med, groups, "left").select(*groups, "specimens", "mean", "stddev", "median")
