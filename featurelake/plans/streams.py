@@ -11,7 +11,6 @@ import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from featurelake.models.registry import save_model
 from featurelake.models.training import array_to_vector_stage, fit_pipeline, linear_regressor

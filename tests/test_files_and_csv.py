@@ -6,7 +6,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurelake.operators.features import BAR_COLUMNS
 from featurelake.plans import bar_lake

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurelake.operators.metrics import confusion_matrix, exact_median, mdape, rmse
 from featurelake.operators.scoring import LinearModel, Variant, score_variants
