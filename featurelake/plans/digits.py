@@ -213,19 +213,21 @@ def _zero_detector(train: DataFrame):
     return fit_pipeline(train, array_to_vector_stage("features"), lr)
 
 
-def _detector_inputs(df: DataFrame) -> DataFrame:
-    return with_pixels(df).select(
-        "record_id", F.transform("pixels", lambda x: x.cast("double")).alias("features"),
-        binarize_label("label", 0).alias("target"))
-
-
 def digit_zero_scores(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Train the digit-0 detector on valid train records and score valid test records in 4 chunks."""
+    """Train the digit-0 detector on valid train records and score valid test records in 4 chunks.
+
+    The float32 vectors are exported once; training and scoring read that
+    export instead of unpacking the image bytes again.
+    """
     root = root or scratch_path(spark, "digit-zero")
-    export_dense_vectors(valid_digits(spark, tables_dir), os.path.join(root, "vectors"))
-    model = _zero_detector(_detector_inputs(valid_digits(spark, tables_dir, "train")))
+    vectors = os.path.join(root, "vectors")
+    export_dense_vectors(valid_digits(spark, tables_dir), vectors)
+    exported = spark.read.parquet(vectors).select(
+        "record_id", "subset", F.col("features").cast("array<double>").alias("features"),
+        binarize_label("label", 0.0).alias("target"))
+    model = _zero_detector(exported.where(F.col("subset") == "train"))
     save_model(model, root, "digit-zero")
-    test = assign_chunks(_detector_inputs(valid_digits(spark, tables_dir, "test")), "record_id", 4)
+    test = assign_chunks(exported.where(F.col("subset") == "test"), "record_id", 4)
     scored = model.transform(test)
     return scored.select(
         "record_id", F.col("target").alias("label"),
