@@ -59,3 +59,14 @@ def test_log_metric_stream_exactly_once(spark, tmp_dir):
     got = sorted(map(tuple, spark.read.parquet(out).collect()))
     want = sorted(map(tuple, extract_log_metrics(spark.createDataFrame(rows, schema)).collect()))
     assert got == want and len(got) == 6
+
+
+def test_ingest_refuses_a_reordered_header(spark, tmp_dir):
+    import pytest
+
+    src, lake, ck = f"{tmp_dir}/src", f"{tmp_dir}/lake/bars", f"{tmp_dir}/ck"
+    os.makedirs(f"{src}/day0", exist_ok=True)
+    with open(f"{src}/day0/f.csv", "w") as f:
+        f.write(",".join(reversed(BAR_COLUMNS)) + "\n" + "08:00,2020-01-01,1,3,1,1,2,1,FUT,I1,S\n")
+    with pytest.raises(Exception):
+        ingest_bar_files(spark, src, lake, ck)
