@@ -111,6 +111,29 @@ def metric_history(metrics: DataFrame, run_id: str, names: Sequence[str]) -> Dat
     return ranked.select("metric", "ts", "step", "value", "position")
 
 
+def metric_summary(metrics: DataFrame) -> DataFrame:
+    """Per run and metric: first, last, least and greatest valid value and the step of the least value.
+
+    NULL and NaN values are not valid; a run and metric with no valid value keeps its row with NULL summaries.
+    First and last order by (ts, step, value), so repeated and out-of-order rows give one stable answer; the least
+    value takes its smallest step. Every aggregate is a min or max, so Spark combines them on the map side and
+    only one small row per run, metric and partition crosses the shuffle, however many rows a hot run writes.
+    """
+    valid = F.col("value").isNotNull() & ~F.isnan("value")
+    point = F.when(valid, F.struct("ts", "step", "value"))
+    agg = metrics.groupBy("run_id", "metric").agg(
+        F.count(F.when(valid, F.lit(1))).alias("valid_points"),
+        F.min(point).alias("_first"),
+        F.max(point).alias("_last"),
+        F.min(F.when(valid, F.struct("value", "step"))).alias("_least"),
+        F.max(F.when(valid, F.col("value"))).alias("max_value"))
+    return agg.select(
+        "run_id", "metric", "valid_points",
+        F.col("_first.ts").alias("first_ts"), F.col("_first.value").alias("first_value"),
+        F.col("_last.ts").alias("last_ts"), F.col("_last.value").alias("last_value"),
+        F.col("_least.value").alias("min_value"), F.col("_least.step").alias("min_step"), "max_value")
+
+
 # Trial statuses counted by the search report.
 TRIAL_STATUSES = {"completed": "Completed", "failed": "Failed", "stopped": "Stopped", "in_progress": "InProgress"}
 

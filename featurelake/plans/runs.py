@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.runs import (best_trial, extract_log_metrics, latest_run_state, metric_history,
-                                        stage_durations, trial_status_counts)
+                                        metric_summary, stage_durations, trial_status_counts)
 from featurelake.tables import read_table
 
 
@@ -49,3 +49,8 @@ def best_trial_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each run stage has been polled, with its current state."""
     return stage_durations(read_table(spark, tables_dir, "run_polls"))
+
+
+def metric_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First, last, least and greatest value of every run's metric series, to compare runs at a glance."""
+    return metric_summary(read_table(spark, tables_dir, "run_metrics"))
