@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import compression, decontaminate, jaccard, mixing, packing, quality, shards, surrogates
+from featurelake.llm import compression, decontaminate, jaccard, mixing, packing, quality, repeats, shards, surrogates
 from featurelake.llm.tokenizer import Tokenizer
 from featurelake.tables import read_table
 
@@ -65,3 +65,8 @@ def balanced_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = shards.balanced_shards(read_table(spark, tables_dir, "documents"), n_shards=8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur twice in the corpus."""
+    return repeats.repeat_report(read_table(spark, tables_dir, "documents"))
