@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.llm.texts import one_text_each, whole_groups
 from featurelake.llm.words import mix64, text_shingles
 from featurelake.session import stage
 
@@ -72,35 +73,12 @@ def least_agreement(threshold: float, tolerance: float) -> list[int]:
     return least
 
 
-def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by their first column, cut so that rows with equal values stay together."""
-    held = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        cell = batch.column(0).to_numpy(zero_copy_only=False)
-        start = int(np.searchsorted(cell, cell[-1]))
-        if held and (start or held[-1].column(0)[-1].as_py() != cell[0]):
-            cut = int(np.searchsorted(cell, held[-1].column(0)[-1].as_py(), side="right"))
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-            if start > cut:
-                yield pa.Table.from_batches([batch.slice(cut, start - cut)])
-            start = max(start, cut)
-        elif not held and start:
-            yield pa.Table.from_batches([batch.slice(0, start)])
-        if start < batch.num_rows:
-            held.append(batch.slice(start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _prune(threshold: float, tolerance: float):
     """Candidate rows (cell, band, block, node, values) to the rows of pairs that stay (cell, node, partners)."""
     least = least_agreement(threshold, tolerance)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
+        for rows in whole_groups(batches):
             cell, band, block, node = (rows.column(c).to_numpy() for c in range(4))
             values = np.frombuffer(b"".join(rows.column(4).to_pylist()), dtype="<u4").reshape(-1, N_VALUES)
             crossing = rows.column(5).to_numpy(zero_copy_only=False)
@@ -142,7 +120,7 @@ def _verify(threshold: float):
     """Rows (cell, node, partners, text) to (node, links, root): exact links, and the least node reached by them."""
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_cells(batches):
+        for rows in whole_groups(batches):
             cell, node = rows.column(0).to_numpy(), rows.column(1).to_numpy()
             partners = rows.column(2).to_pylist()
             bounds = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]]))
@@ -244,8 +222,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
                   .select("cell", "band", "block", "node", "signature", "crossing")
                   .repartition("cell").sortWithinPartitions("cell", "node")
                   .mapInArrow(_prune(threshold, tolerance), "cell long, node long, partners array<long>"), "pairs")
-    one_each = (texts.join(pairs.select(F.col("node").alias("content")).distinct(), "content", "left_semi")
-                .groupBy(F.col("content").alias("node")).agg(F.first("text").alias("text")))
+    one_each = (one_text_each(texts, pairs.select(F.col("node").alias("content")))
+                .withColumnRenamed("content", "node"))
     links = stage(pairs.join(one_each, "node").select("cell", "node", "partners", "text")
                   .repartition("cell").sortWithinPartitions("cell", "node")
                   .mapInArrow(_verify(threshold), "node long, links long, root long"), "links")
