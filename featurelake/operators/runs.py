@@ -71,8 +71,9 @@ def latest_run_state(polls: DataFrame) -> DataFrame:
 
 
 # Numbers as written in logs: optional sign, fraction and exponent.  The
-# look-ahead refuses a match cut from a longer token such as a decimal comma.
-LOG_NUMBER = r"([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)(?![\d.]|,\d)"
+# look-ahead refuses a match cut from a longer token such as a version or a
+# decimal comma, but lets a sentence end after the number.
+LOG_NUMBER = r"([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?)(?!\.?\d|,\d)"
 
 # Default metric definitions: name -> text that precedes the number.
 DEFAULT_METRICS = {

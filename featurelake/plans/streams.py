@@ -21,8 +21,8 @@ from featurelake.streaming.jobs import (append_log_metrics, current_run_states,
 from featurelake.tables import read_table
 
 
-def _schema(spark: SparkSession, tables_dir: str, name: str):
-    return read_table(spark, tables_dir, name).schema
+def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    return table_stream(spark, os.path.join(tables_dir, f"{name}.parquet"), read_table(spark, tables_dir, name).schema)
 
 
 def stream_scoring_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str, root: str | None =
     loaded = PipelineModel.load(location)
     out, quarantine, checkpoint = (os.path.join(root, p) for p in ("scored", "quarantine", "checkpoint"))
     for _ in range(2):
-        stream = table_stream(spark, tables_dir, _schema(spark, tables_dir, "specimens"), "specimens.parquet")
+        stream = _stream(spark, tables_dir, "specimens")
         score_specimen_stream(spark, stream, loaded, out, quarantine, checkpoint)
     return spark.read.parquet(out).select("specimen_id", "label", "prediction")
 
@@ -44,7 +44,7 @@ def run_state_stream_job(spark: SparkSession, tables_dir: str, root: str | None
     root = root or scratch_path(spark, "run-state-stream")
     changes, checkpoint = os.path.join(root, "changes"), os.path.join(root, "checkpoint")
     for _ in range(2):
-        polls = table_stream(spark, tables_dir, _schema(spark, tables_dir, "run_polls"), "run_polls.parquet")
+        polls = _stream(spark, tables_dir, "run_polls")
         update_run_states(spark, polls, changes, checkpoint)
     return current_run_states(spark, changes)
 
@@ -54,6 +54,6 @@ def log_metric_stream_job(spark: SparkSession, tables_dir: str, root: str | None
     root = root or scratch_path(spark, "log-metric-stream")
     out, checkpoint = os.path.join(root, "metrics"), os.path.join(root, "checkpoint")
     for _ in range(2):
-        logs = table_stream(spark, tables_dir, _schema(spark, tables_dir, "run_logs"), "run_logs.parquet")
+        logs = _stream(spark, tables_dir, "run_logs")
         append_log_metrics(spark, logs, out, checkpoint)
     return spark.read.parquet(out).select("run_id", "ts", "metric", "value")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from featurelake.operators.features import BAR_COLUMNS
 from featurelake.operators.runs import extract_log_metrics, latest_state_candidates, reduce_states, state_rows
-from featurelake.sources.csv import relative_path
+from featurelake.sources.csv import read_csv_by_header
 from featurelake.sources.libsvm import parse_libsvm
 
 
@@ -28,10 +28,19 @@ def _run_until_caught_up(query) -> None:
         raise query.exception()
 
 
-def table_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet") -> DataFrame:
-    """A stream over the Parquet files of ``folder`` whose names match ``pattern``, oldest first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", True).parquet(folder))
+# By default a stream skips a file dated over a week before the newest one it has seen, without an error.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream over a Parquet table, oldest files first: a folder of part files or a single file."""
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(location).isFile():
+        # a file stream watches folders, so the folder around the file is filtered by its name
+        return reader.option("pathGlobFilter", location.getName()).parquet(location.getParent().toString())
+    return reader.option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(path)
 
 
 def ingest_bar_files(spark: SparkSession, src: str, lake_table: str, checkpoint: str,
@@ -39,17 +48,14 @@ def ingest_bar_files(spark: SparkSession, src: str, lake_table: str, checkpoint:
     """Append every bar CSV file that arrived below ``src`` since the last run to ``lake_table``.
 
     Files are taken oldest first, each exactly once (the stream's checkpoint
-    records the files it has committed).  Rows keep their text unchanged,
-    with ``source_file`` relative to ``src``; a header that does not name
-    the declared columns fails the run instead of shifting values.
+    records the files it has committed).  Files are read as in a batch load
+    (:func:`scan_csv_by_header`): columns go by each header's names, and a
+    header that does not name the declared columns fails the run.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in BAR_COLUMNS])
-    reader = (spark.readStream.schema(schema).option("header", True).option("enforceSchema", False)
-              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
+    reader = spark.readStream.option("pathGlobFilter", "*.csv").options(**ANY_FILE_AGE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    rows = reader.csv(src)
-    out = rows.select(relative_path(F.col("_metadata.file_path"), src).alias("source_file"), *BAR_COLUMNS)
+    out = read_csv_by_header(reader, src, BAR_COLUMNS).select("source_file", *BAR_COLUMNS)
     query = (out.writeStream.format("parquet").option("path", lake_table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)

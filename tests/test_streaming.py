@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from featurelake.operators.features import BAR_COLUMNS
 from featurelake.operators.runs import extract_log_metrics, latest_run_state
+from featurelake.plans.streams import log_metric_stream_job
+from featurelake.sources.csv import scan_csv_by_header
 from featurelake.streaming.jobs import (append_log_metrics, current_run_states, ingest_bar_files, table_stream,
                                         update_run_states)
 
@@ -61,12 +65,42 @@ def test_log_metric_stream_exactly_once(spark, tmp_dir):
     assert got == want and len(got) == 6
 
 
-def test_ingest_refuses_a_reordered_header(spark, tmp_dir):
-    import pytest
-
+def test_ingest_reads_files_like_a_batch_load(spark, tmp_dir):
     src, lake, ck = f"{tmp_dir}/src", f"{tmp_dir}/lake/bars", f"{tmp_dir}/ck"
-    os.makedirs(f"{src}/day0", exist_ok=True)
-    with open(f"{src}/day0/f.csv", "w") as f:
-        f.write(",".join(reversed(BAR_COLUMNS)) + "\n" + "08:00,2020-01-01,1,3,1,1,2,1,FUT,I1,S\n")
-    with pytest.raises(Exception):
-        ingest_bar_files(spark, src, lake, ck)
+    os.makedirs(src)
+    # made-up lines: a reordered header, doubled quotes, a quoted line break and a backslash before a quote
+    with open(f"{src}/a#1 +%.csv", "w") as f:
+        f.write(",".join(reversed(BAR_COLUMNS)) + "\n" + '08:00,2020-01-01,1,3,1,1,2,1,"F ""U"" T","I\n1",S\\\n')
+    ingest_bar_files(spark, src, lake, ck)
+    with open(f"{src}/old.csv", "w") as f:
+        f.write(",".join(BAR_COLUMNS) + "\n" + '"S\\",I2,FUT,1,2,1,1,3,1,2020-01-01,08:00\n')
+    month_ago = dt.datetime.now().timestamp() - 30 * 86_400
+    os.utime(f"{src}/old.csv", (month_ago, month_ago))
+    ingest_bar_files(spark, src, lake, ck)
+    got = sorted(map(tuple, spark.read.parquet(lake).select("source_file", "marketsegment", "isin", "securitytype").collect()))
+    assert got == [("a#1 +%.csv", "S\\", "I\n1", 'F "U" T'), ("old.csv", "S\\", "I2", "FUT")]
+    batch = scan_csv_by_header(spark, src, BAR_COLUMNS).select("source_file", *BAR_COLUMNS)
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, spark.read.parquet(lake).select(batch.columns).collect()))
+
+
+def test_surplus_fields_fail_the_scan(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/src")
+    with open(f"{tmp_dir}/src/a.csv", "w") as f:
+        f.write(",".join(BAR_COLUMNS) + "\n" + ",".join("x" * 12) + "\n")
+    with pytest.raises(Exception, match="more fields"):
+        scan_csv_by_header(spark, f"{tmp_dir}/src", BAR_COLUMNS).collect()
+
+
+@pytest.mark.parametrize("folder", [True, False])
+def test_log_stream_job_reads_folders_and_single_files(spark, sf001, tmp_dir, folder):
+    logs = spark.read.parquet(f"{sf001}/run_logs.parquet")
+    if folder:
+        logs.repartition(3).write.parquet(f"{tmp_dir}/run_logs.parquet")
+    got = log_metric_stream_job(spark, tmp_dir if folder else sf001, f"{tmp_dir}/out")
+    assert got.count() == extract_log_metrics(logs).count() > 0
+
+
+def test_a_number_may_end_a_sentence(spark):
+    logs = spark.createDataFrame([("r", None, "loss = 0.25."), ("r", None, "loss = 1.2.3"), ("r", None, "loss = 1,5")],
+                                 "run_id string, ts timestamp, line string")
+    assert [r.value for r in extract_log_metrics(logs).collect()] == [0.25]
