@@ -1,14 +1,13 @@
 """A model table: names bound to saved model locations.
 
 Models are saved with MLlib's own writer (``PipelineModel.save``), and a
-Parquet table logs the registrations.  Registering a name again replaces its
+Parquet table holds one row per name.  Registering a name again replaces its
 row; a later job loads the model by name and scores with identical results.
 """
 
 from __future__ import annotations
 
 import os
-import time
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -29,21 +28,21 @@ def save_model(model: PipelineModel, root: str, name: str) -> str:
 def read_model_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current model table: the latest registration of each name (empty when there is none)."""
     try:
-        log = spark.read.parquet(table_path)
+        log = spark.read.option("basePath", table_path).parquet(os.path.join(table_path, "entry=*"))
     except AnalysisException:
         return spark.createDataFrame([], MODEL_TABLE_SCHEMA)
-    latest = log.groupBy("name").agg(F.max(F.struct("registered_at", "seq", "location")).alias("r"))
-    return latest.select("name", "r.location", "r.registered_at")
+    return log.select("name", "location", "registered_at")
 
 
 def register_model(spark: SparkSession, table_path: str, name: str, location: str) -> None:
     """Insert or replace the row of ``name``.
 
-    Registrations are appended with a sequence number; readers keep the latest
-    per name, so a crash between writes never leaves a half-replaced table.
+    Each name has a folder of its own in the table, which is overwritten, so
+    the other rows are never touched.
     """
-    row = spark.createDataFrame([(name, location, time.time_ns())], "name string, location string, seq long")
-    row.withColumn("registered_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(table_path)
+    row = spark.createDataFrame([(name, location)], "name string, location string")
+    folder = os.path.join(table_path, f"entry={name.encode().hex()}")
+    row.withColumn("registered_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").parquet(folder)
 
 
 def load_model(spark: SparkSession, table_path: str, name: str) -> PipelineModel:

@@ -45,7 +45,7 @@ def test_registry_round_trip_and_replace(spark, planted, tmp_dir):
     table = tmp_dir + "/models"
     register_model(spark, table, "ring", save_model(model, tmp_dir, "ring"))
     register_model(spark, table, "ring", save_model(model, tmp_dir, "ring"))
-    assert spark.read.parquet(table).count() == 2
+    assert spark.read.parquet(f"{table}/entry=*").count() == 1
     loaded = load_model(spark, table, "ring")
     before = sorted((r["specimen_id"], r["prediction"]) for r in model.transform(planted).collect())
     after = sorted((r["specimen_id"], r["prediction"]) for r in loaded.transform(planted).collect())
