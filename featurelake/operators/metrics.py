@@ -26,6 +26,15 @@ def with_overall(df: DataFrame, group: str, label: str = ALL) -> DataFrame:
     return df.unionByName(df.withColumn(group, F.lit(label)))
 
 
+def with_overall_row(report: DataFrame, group: str, label: str, counts: Sequence[str]) -> DataFrame:
+    """The report with a row for ``label`` even if no row was counted: zero ``counts``, NULL elsewhere."""
+    blank = report.sparkSession.range(1).select(*[
+        (F.lit(label) if f.name == group else F.lit(0 if f.name in counts else None)).cast(f.dataType).alias(f.name)
+        for f in report.schema.fields])
+    others = [F.max(c).alias(c) for c in report.columns if c != group]
+    return report.unionByName(blank).groupBy(group).agg(*others).select(*report.columns)
+
+
 def exact_median(df: DataFrame, value: str, group_cols: Sequence[str], out: str = "median",
                  tiebreak: Sequence[str] = ()) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).

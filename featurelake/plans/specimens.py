@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
 from featurelake.models.training import array_to_vector_stage, boosted_regressor, fit_pipeline, linear_regressor
-from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall
+from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall, with_overall_row
 from featurelake.operators.scoring import LinearModel, Variant, score_linear, score_variants, scoring_payloads
 from featurelake.operators.splits import assign_batches, split_exact
 from featurelake.session import scratch_path, stage
@@ -59,13 +59,15 @@ def libsvm_parse_job(spark: SparkSession, tables_dir: str, quarantine_path: str
 def mdape_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact MdAPE of the rounded-up stand-in prediction, per source and overall."""
     scored = _staged_specimens(spark, tables_dir).withColumn("prediction", stand_in_prediction())
-    return mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"], tiebreak=["specimen_id"])
+    report = mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"], tiebreak=["specimen_id"])
+    return with_overall_row(report, "source", ALL, ["rows", "zero_labels"])
 
 
 def approx_mdape_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate MdAPE (bounded-memory sketch) per source and overall."""
     scored = _specimens(spark, tables_dir).withColumn("prediction", stand_in_prediction())
-    return approx_mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"])
+    report = approx_mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"])
+    return with_overall_row(report, "source", ALL, ["rows", "zero_labels"])
 
 
 def rmse_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def _rmse_by_source(scored: DataFrame) -> DataFrame:
     err = F.pow(F.col("label") - F.col("prediction"), 2)
     agg = scored.rollup("source").agg(F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(err)).alias("rmse"),
                                       F.grouping("source").alias("_g"))
-    return agg.select(F.when(F.col("_g") == 1, F.lit(ALL)).otherwise(F.col("source")).alias("source"), "rows", "rmse")
+    report = agg.select(F.when(F.col("_g") == 1, F.lit(ALL)).otherwise(F.col("source")).alias("source"), "rows", "rmse")
+    return with_overall_row(report, "source", ALL, ["rows"])
 
 
 def exact_split_job(spark: SparkSession, tables_dir: str, seed: int = 42, percents=(70, 15, 15)) -> DataFrame:
