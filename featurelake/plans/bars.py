@@ -102,14 +102,16 @@ def late_delivery_report(bars: DataFrame) -> DataFrame:
     parsed = parse_bar_fields(bars)
     w = Window.partitionBy("isin", "gmt_datetime").orderBy("received_at", "file_path", "line_no")
     keyed = F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull()
+    late = (F.datediff(_utc_day("received_at"), _utc_day("gmt_datetime")) >= 1).alias("late")
     prev_file = F.lag("file_path").over(w)
     prev_close = F.lag("endprice").over(w)
-    flagged = parsed.select(
-        _utc_day("received_at").alias("delivery_day"),
-        (F.datediff(_utc_day("received_at"), _utc_day("gmt_datetime")) >= 1).alias("late"),
-        F.when(keyed, prev_file.isNotNull() & (prev_file != F.col("file_path"))
-               & ~prev_close.eqNullSafe(F.col("endprice"))).alias("correction"),
-    )
+    flagged = parsed.where(keyed).select(
+        _utc_day("received_at").alias("delivery_day"), late,
+        (prev_file.isNotNull() & (prev_file != F.col("file_path"))
+         & ~prev_close.eqNullSafe(F.col("endprice"))).alias("correction"))
+    # bars without an instrument or a time can't be corrections, and would all share one window
+    flagged = flagged.unionByName(parsed.where(~keyed).select(
+        _utc_day("received_at").alias("delivery_day"), late, F.lit(False).alias("correction")))
     return flagged.groupBy("delivery_day").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count_if(F.col("late")).alias("late_bars"),

@@ -42,6 +42,11 @@ def _parsed_replies(replies: DataFrame) -> DataFrame:
     multi = F.from_json(F.when(ctype == "application/json;probs", F.col("body")), MULTICLASS_SHAPE)
     ok = (((ctype == "application/json") & shape.startswith("OBJECT") & binary["predictions"].isNotNull())
           | ((ctype == "application/json;probs") & shape.startswith("ARRAY") & multi.isNotNull()))
+    # a value of another type parses to NULL
+    complete = (F.coalesce(F.forall(binary["predictions"], lambda p: p["score"].isNotNull()
+                                    & p["predicted_label"].isNotNull()), F.lit(True))
+                & F.coalesce(F.forall(multi, lambda row: F.forall(row, lambda p: p.isNotNull())), F.lit(True)))
+    ok = ok & complete
     return replies.select("batch_id", "content_type", "body", F.coalesce(ok, F.lit(False)).alias("ok"),
                           binary["predictions"].alias("bin"), multi.alias("multi"))
 
