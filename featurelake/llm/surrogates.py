@@ -42,7 +42,7 @@ SYLLABLES = {"latin": ("ba", "den", "fel", "gor", "hart", "kin", "lan", "mer", "
              "cyrillic": ("ба", "вер", "гор", "дан", "зор", "кал", "лин", "мир", "нов", "пет", "рос", "сав", "тар", "хар", "чер", "яр")}
 
 ENTITY = re.compile(
-    r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w.])(?P<card>\d{4}(?:[ -]?\d{4}){3})(?!\w)"
     r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
