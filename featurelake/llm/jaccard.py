@@ -236,10 +236,12 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
                    .join(nodes.select(F.col("content").alias("node"), "first_id"), "node"), "linked")
     first = linked.groupBy("component").agg(F.min(F.struct("first_id", "node")).alias("first"))
     classes = linked.join(first, "component").select(F.col("node").alias("content"), "n_links", "first")
-    return nodes.join(classes, "content", "left").select(
+    # written out, so that a later join with all rows can split the rows of a text with very many copies
+    return stage(nodes.join(classes, "content", "left").select(
         "content", "first_id", "n_rows", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.when(F.col("first").isNull(), F.col("content")).otherwise(F.col("first.node")).alias("class_content"),
-        F.when(F.col("first").isNull(), F.col("first_id")).otherwise(F.col("first.first_id")).alias("class_id"))
+        F.when(F.col("first").isNull(), F.col("first_id")).otherwise(F.col("first.first_id")).alias("class_id")),
+        "text-classes")
 
 
 def link_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
