@@ -21,11 +21,25 @@ def one_text_each(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     mark = F.pmod("content", F.lit(MARKS)).alias("mark")
     marks = wanted.select(mark).distinct()
-    return (texts.select("*", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark")
-            .join(wanted.select("content").distinct(), "content", "left_semi")
+    sifted = (texts.select("content", "text", mark).join(F.broadcast(marks), "mark", "left_semi")
+              .select("content", "text").mapInArrow(_first_copies, "content long, text string"))
+    return (sifted.join(wanted.select("content").distinct(), "content", "left_semi")
             .groupBy("content").agg(F.first("text").alias("text")))
 
 
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass each content once per input split, so that the copies of one text don't all travel to one task."""
+    seen: set[int] = set()
+    for batch in batches:
+        fresh = []
+        for k, content in enumerate(batch.column(0).to_pylist()):
+            if content not in seen:
+                seen.add(content)
+                fresh.append(k)
+        if fresh:
+            yield batch.take(pa.array(fresh, pa.int64()))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Batches sorted by their first column (integers), cut so that rows with equal values stay together."""
     held: list[pa.RecordBatch] = []

@@ -8,10 +8,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from featurelake.llm import (compression, decontaminate, jaccard, mixing, packing, quality, separators, shards,
                              surrogates)
+from featurelake.llm.texts import _first_copies, one_text_each
 from featurelake.llm.tokenizer import END_OF_DOCUMENT, Tokenizer
 
 DOCS = "doc_id long, text string, source string, size long, content string"
@@ -31,6 +33,17 @@ def frame(spark, texts, source="a"):
 ODD = [None, "", " \n\t ", "word", "one two three", "é" * 300, "\n".join(["same line here"] * 3), "a" * 70_000]
 
 
+# --- texts ---
+
+def test_one_text_each_moves_one_copy_per_split(spark):
+    rows = spark.range(0, 4_000, 1, 4).selectExpr("id % 3 content", "concat('text ', id % 3) text")
+    wanted = spark.createDataFrame([(0,), (2,), (2,), (9,)], "content long")
+    assert sorted(map(tuple, one_text_each(rows, wanted).collect())) == [(0, "text 0"), (2, "text 2")]
+    batches = [pa.RecordBatch.from_pydict({"content": [1, 1, 2], "text": ["a", "a", "b"]}),
+               pa.RecordBatch.from_pydict({"content": [2, 1], "text": ["b", "a"]})]
+    assert [b.to_pydict() for b in _first_copies(iter(batches))] == [{"content": [1, 2], "text": ["a", "b"]}]
+
+
 # --- compression bands ---
 
 def plain_rules(text):
