@@ -33,10 +33,6 @@ FEATURE_COLUMNS = [
     "marketsegment_category", "isin_category", "securitytype_category",
 ]
 
-# Code books at most this long are broadcast to the join; longer ones are
-# joined with a shuffle (adaptive execution splits a hot key there).
-BROADCAST_CODEBOOK_ROWS = 2_000_000
-
 
 def parse_bar_fields(bars: DataFrame, tz: str = "UTC") -> DataFrame:
     """Cast prices to double and counts to bigint (bad text -> NULL) and add ``gmt_datetime``."""
@@ -108,7 +104,8 @@ def category_codebook(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMN
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.column", "p.value")
-    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # written out (one row per value), so that ranking doesn't scan the table again
+    counts = stage(pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")), "value-counts")
     valued = counts.where(F.col("value").isNotNull())
     ranked = ordinal_rank(valued, F.struct((-F.col("rows")).alias("r"), F.col("value").alias("v")), ["column"])
     coded = ranked.select("column", "value", "rows", (F.col("rank") - 1).cast("double").alias("code"))
@@ -120,12 +117,9 @@ def category_codebook(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMN
 
 def encode_categories(df: DataFrame, cols: Sequence[str], codebook: DataFrame, suffix: str = "_category") -> DataFrame:
     """Add ``<col>_category`` from a code book (NULL text gets the NULL code)."""
-    sizes = {r["column"]: r["n"] for r in codebook.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
     out = df
     for c in cols:
         book = codebook.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(c + suffix))
-        if sizes.get(c, 0) <= BROADCAST_CODEBOOK_ROWS:
-            book = F.broadcast(book)
         out = out.join(book, out[c].eqNullSafe(book[f"_v_{c}"]), "left").drop(f"_v_{c}")
     return out
 

@@ -1,7 +1,7 @@
 """Evaluation measures over prediction tables, per group and overall.
 
-All measures are aggregations.  The exact median uses the distributed rank
-(:func:`featurelake.operators.ranking.ordinal_rank`) instead of Spark's
+All measures are aggregations.  The exact median uses a distributed running
+total (:func:`featurelake.operators.ranking.running_total`) instead of Spark's
 ``median``, which keeps every value of a group in one task's memory; the
 approximate median uses ``percentile_approx``'s bounded sketch.
 """
@@ -14,11 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.functions.labels import ceil_predictions
-from featurelake.operators.ranking import ordinal_rank
+from featurelake.operators.ranking import running_total
 
 ALL = "all"
-# Per-group tables with at most this many groups are broadcast to joins.
-BROADCAST_GROUPS = 100_000
 
 
 def with_overall(df: DataFrame, group: str, label: str = ALL) -> DataFrame:
@@ -35,33 +33,20 @@ def with_overall_row(report: DataFrame, group: str, label: str, counts: Sequence
     return report.unionByName(blank).groupBy(group).agg(*others).select(*report.columns)
 
 
-def exact_median(df: DataFrame, value: str, group_cols: Sequence[str], out: str = "median",
-                 tiebreak: Sequence[str] = ()) -> DataFrame:
+def exact_median(df: DataFrame, value: str, group_cols: Sequence[str], out: str = "median") -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Values are ranked per group without gathering a group into one task; only
-    the one or two middle rows of each group are kept.  Groups whose values
-    are all NULL are absent from the result (one row per group is broadcast).
-    ``tiebreak`` columns (a unique key) spread many equal values over several
-    tasks; the median does not depend on them.
+    Equal values are counted before they move, and a running total over the different values finds the middle, so no
+    task holds a whole group.  Groups whose values are all NULL are absent from the result.
     """
-    group_cols = list(group_cols)
-    present = df.where(F.col(value).isNotNull()).select(*group_cols, value, *tiebreak)
-    counts = present.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ordinal_rank(present, F.struct(F.col(value), *[F.col(c) for c in tiebreak]), group_cols, rank_col="_r")
-    cond = None
-    for g in group_cols:
-        c = ranked[g].eqNullSafe(counts[g])
-        cond = c if cond is None else cond & c
-    # One row per group; broadcast only while the number of groups is small.
-    if counts.count() <= BROADCAST_GROUPS:
-        counts = F.broadcast(counts)
-    middle = ranked.join(counts, cond).select(
-        *[ranked[g] for g in group_cols], ranked[value], ranked["_r"], counts["_n"])
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    picked = middle.where((F.col("_r") == lo) | (F.col("_r") == hi))
-    return picked.groupBy(*group_cols).agg(F.avg(value).alias(out))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count("*").alias("_n"))
+    summed = running_total(counts, "_n", F.col(value), group_cols, "_upto", "_total")
+
+    def holds(position: Column) -> Column:
+        return (F.col("_upto") - F.col("_n") < position) & (position <= F.col("_upto"))
+
+    middle = summed.where(holds(F.floor((F.col("_total") + 1) / 2)) | holds(F.floor(F.col("_total") / 2) + 1))
+    return middle.groupBy(*group_cols).agg(F.avg(value).alias(out))
 
 
 def rmse(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +62,7 @@ def ape_ceil(label: str, prediction: str, absolute_label: bool = False) -> Colum
 
 
 def mdape(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str] = (),
-          absolute_label: bool = False, tiebreak: Sequence[str] = ()) -> DataFrame:
+          absolute_label: bool = False) -> DataFrame:
     """Exact median absolute percentage error of rounded-up predictions, per group.
 
     Returns ``rows`` (all rows), ``zero_labels`` (rows left out) and ``mdape``.
@@ -90,7 +75,7 @@ def mdape(df: DataFrame, label: str, prediction: str, group_cols: Sequence[str]
     scored = df.withColumn("_e", ape_ceil(label, prediction, absolute_label))
     counts = scored.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 0).alias("zero_labels"))
-    med = exact_median(scored.where(F.col(label) != 0), "_e", group_cols, out="mdape", tiebreak=tiebreak)
+    med = exact_median(scored.where(F.col(label) != 0), "_e", group_cols, out="mdape")
     cond = None
     for g in group_cols:
         c = counts[g].eqNullSafe(med[g])

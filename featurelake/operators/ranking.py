@@ -1,21 +1,14 @@
 """Global row positions without funnelling a table through one task.
 
 ``Window.orderBy`` without ``partitionBy`` moves every row into one partition.
-:func:`ordinal_rank` gives the same 1-based positions while keeping the work
-spread out:
-
-1. the ordering is packed into one struct key (NULL sorts first, as in
-   ``ORDER BY ... ASC NULLS FIRST``);
-2. a small sorted sample of keys yields range boundaries, fixed as literals,
-   and each row's bucket is found by a binary search written as nested
-   ``CASE`` expressions (so it runs in generated code);
-3. rows are numbered inside their bucket with a window partitioned by bucket;
-4. bucket sizes (one row per bucket) are turned into running offsets and
-   broadcast back.
-
-The ordering must be total (no two rows with equal keys) for positions to be
-reproducible; bucket boundaries only affect balance, never the result.  When
-the key has a leading group, positions restart at 1 in every group.
+Here Spark range-partitions the rows by the ordering and sorts each partition,
+so positions follow from a row's place in its partition and the sizes of the
+partitions before it (one row per partition).  The sorted rows are written
+out first, because range boundaries come from a sample and a second run could
+draw others.  Callers pass only the columns that they need back.
+
+NULL sorts first.  The ordering must be total (no two rows with equal keys)
+for positions to be reproducible.
 """
 
 from __future__ import annotations
@@ -24,95 +17,60 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Rows per bucket the sampler aims for, and the most buckets it will make
-# (bounded so the generated search expression stays small).
-ROWS_PER_BUCKET = 250_000
-MAX_BUCKETS = 1024
-SAMPLES_PER_BUCKET = 40
+from featurelake.session import stage
 
+# monotonically_increasing_id puts the partition above this bit and the row's place in it below.
+_PLACE_BITS = 33
 
-def _literal_like(value, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StructType):
-        return F.struct(*[
-            _literal_like(value[i] if value is not None else None, f.dataType).alias(f.name)
-            for i, f in enumerate(dtype.fields)
-        ])
-    return F.lit(value).cast(dtype)
 
+def _sorted_parts(df: DataFrame, key: Column, group_cols: Sequence[str]) -> DataFrame:
+    """``df`` in the order of (groups, key), with each row's partition ``_part`` and 0-based place ``_at`` in it."""
+    placed = stage(df.withColumn("_key", F.struct(*group_cols, key.alias("_k")))
+                   .repartitionByRange("_key").sortWithinPartitions("_key")
+                   .withColumn("_id", F.monotonically_increasing_id()).drop("_key"), "sorted")
+    return placed.select(*df.columns, F.shiftright("_id", _PLACE_BITS).alias("_part"),
+                         F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)).alias("_at"))
 
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds[0:hi] that are <= key, given that it lies in [lo, hi]."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key >= bounds[mid], _search(key, bounds, mid + 1, hi)).otherwise(_search(key, bounds, lo, mid))
 
+def join_groups(df: DataFrame, per_group: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """``df`` with the other columns of ``per_group`` (one row per group); NULL groups match each other."""
+    named = per_group.withColumnsRenamed({g: f"_group{i}" for i, g in enumerate(group_cols)})
+    match = F.lit(True)
+    for i, g in enumerate(group_cols):
+        match = match & df[g].eqNullSafe(named[f"_group{i}"])
+    return df.join(named, match).drop(*[f"_group{i}" for i in range(len(group_cols))])
 
-def range_buckets(df: DataFrame, key: str, total_rows: int | None = None) -> tuple[Column, int]:
-    """A bucket-number expression over struct column ``key`` that is monotone in the key.
 
-    Boundaries come from a seeded sample of the keys; the sample is sorted by
-    Spark and only the chosen boundaries reach the driver.
-    """
-    n = total_rows if total_rows is not None else df.count()
-    buckets = max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
-    if buckets == 1:
-        return F.lit(0), 1
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(n, 1))
-    sample = df.select(key).sample(fraction=fraction, seed=17).orderBy(key)
-    # Pick every k-th sampled key as a boundary, computed on the executors.
-    sample = sample.withColumn("_i", F.row_number().over(Window.orderBy(key)))
-    m = sample.count()
-    step = max(1, m // buckets)
-    picked = [r[0] for r in sample.where((F.col("_i") % step) == 0).select(key).orderBy(key).collect()]
-    dtype = df.schema[key].dataType
-    bounds = [_literal_like(v, dtype) for v in picked]
-    if not bounds:
-        return F.lit(0), 1
-    return _search(F.col(key), bounds, 0, len(bounds)), len(bounds) + 1
-
-
-def ordinal_rank(df: DataFrame, key: Column, group_cols: Sequence[str] = (), rank_col: str = "rank",
-                 total_rows: int | None = None) -> DataFrame:
+def ordinal_rank(df: DataFrame, key: Column, group_cols: Sequence[str] = (), rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row by ``key`` (within ``group_cols``).
 
     ``key`` must order rows totally within each group.
     """
-    group_cols = list(group_cols)
-    full_key = F.struct(*[F.col(g) for g in group_cols], key.alias("_k")) if group_cols else key
-    keyed = df.withColumn("_rk", full_key)
-    bucket_expr, nb = range_buckets(keyed, "_rk", total_rows)
-    if nb == 1:
-        # The whole input is at most ROWS_PER_BUCKET rows: one bounded window suffices.
-        w = Window.partitionBy(*group_cols).orderBy("_rk") if group_cols else Window.orderBy("_rk")
-        return keyed.withColumn(rank_col, F.row_number().over(w).cast("bigint")).drop("_rk")
-    keyed = keyed.withColumn("_b", bucket_expr)
-    within = Window.partitionBy("_b", *group_cols).orderBy("_rk")
-    keyed = keyed.withColumn("_local", F.row_number().over(within))
-    sizes = df.withColumn("_rk", full_key).withColumn("_b", bucket_expr).groupBy("_b", *group_cols).agg(
-        F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(*group_cols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
-            if group_cols else
-            F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).drop("_n")
-    if not group_cols:
-        # One row per bucket: at most MAX_BUCKETS rows, safe to broadcast.
-        joined = keyed.join(F.broadcast(offsets), "_b", "left")
-    else:
-        # Group values may be NULL, so match them null-safely.
-        renamed = offsets.select("_b", "_off", *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group_cols)])
-        cond = keyed["_b"] == renamed["_b"]
-        for i, g in enumerate(group_cols):
-            cond = cond & keyed[g].eqNullSafe(renamed[f"_g{i}"])
-        joined = keyed.join(renamed, cond, "left").drop(renamed["_b"]).drop(*[f"_g{i}" for i in range(len(group_cols))])
-    return joined.withColumn(rank_col, (F.col("_off") + F.col("_local")).cast("bigint")).drop("_rk", "_b", "_local", "_off")
+    placed = _sorted_parts(df, key, group_cols)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranked = placed.join(offsets, "_part").withColumn(rank_col, F.col("_before") + F.col("_at") + 1)
+    if group_cols:
+        # a group's rows lie side by side, so its positions start after its first row's
+        starts = ranked.groupBy(*group_cols).agg((F.min(rank_col) - 1).alias("_start"))
+        ranked = join_groups(ranked, starts, group_cols).withColumn(rank_col, F.col(rank_col) - F.col("_start"))
+    return ranked.select(*df.columns, rank_col)
+
+
+def running_total(df: DataFrame, amount: str, key: Column, group_cols: Sequence[str], out: str,
+                  total: str) -> DataFrame:
+    """Add ``out``, the sum of ``amount`` up to and with each row by ``key`` in its group, and the group's ``total``."""
+    placed = _sorted_parts(df, key, group_cols)
+    group = Window.partitionBy(*group_cols)
+    parts = placed.groupBy("_part", *group_cols).agg(F.sum(amount).alias("_sum")).select(
+        "_part", *group_cols, F.sum("_sum").over(group).alias(total),
+        F.coalesce(F.sum("_sum").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part", *group_cols).orderBy("_at")
+    summed = join_groups(placed.withColumn("_sum", F.sum(amount).over(within)), parts, ["_part", *group_cols])
+    return summed.select(*df.columns, (F.col("_before") + F.col("_sum")).alias(out), total)
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20, offset: int = 0,

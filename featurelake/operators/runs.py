@@ -147,12 +147,13 @@ def trial_status_counts(trials: DataFrame) -> DataFrame:
     ).withColumn("finished", F.col("in_progress") == 0)
 
 
-def best_trial(trials: DataFrame, param: str = "learning_rate") -> DataFrame:
-    """Best completed trial per search: least objective, ties to the lower trial_id."""
+def best_trial(trials: DataFrame, param: str = "learning_rate", maximize: bool = False) -> DataFrame:
+    """Best completed trial per search: least objective (greatest to ``maximize``), ties to the lower trial_id."""
     counting = trials.where((F.col("status") == "Completed") & F.col("objective").isNotNull()
                             & ~F.isnan("objective"))
+    loss = -F.col("objective") if maximize else F.col("objective")
     best = counting.groupBy("search_id").agg(
-        F.min_by(F.struct("objective", "trial_id", "params", "model_path"), F.struct("objective", "trial_id")).alias("b"))
+        F.min_by(F.struct("objective", "trial_id", "params", "model_path"), F.struct(loss, "trial_id")).alias("b"))
     return best.select(
         "search_id", "b.trial_id", "b.objective",
         parse_decimal(F.element_at(F.col("b.params"), F.lit(param))).alias(param),

@@ -3,7 +3,7 @@
 A row's random draw is ``u = first 32 bits of md5(seed ':' key) / 2^32``: it
 depends only on the seed and the row's key, so assignments do not change with
 partitioning, file order or the arrival of other rows.  Exact-size splits,
-hold-outs, batches and chunks need global positions; they use
+batches and chunks need global positions; they use
 :func:`featurelake.operators.ranking.ordinal_rank`, which never gathers the
 table into one task.
 """
@@ -54,17 +54,18 @@ def exact_quotas(n: int, percents: Sequence[float]) -> list[int]:
 
 
 def split_exact(df: DataFrame, key: str, seed: int = 42, percents: Sequence[float] = (70, 15, 15),
-                names: Sequence[str] = SPLIT_NAMES, out: str = "split") -> DataFrame:
+                names: Sequence[str] = SPLIT_NAMES, out: str = "split", remainder: str | None = None) -> DataFrame:
     """Split without replacement into exact sizes; rows left over by truncation are dropped.
 
     Rows are put in a seeded random order (by their draw, then key) and cut at
-    the cumulative quotas.  ``key`` must be unique.
+    the cumulative quotas.  ``key`` must be unique.  ``remainder`` names a
+    split that takes the left-over rows instead.
     """
     n = df.count()
     quotas = exact_quotas(n, percents)
     ranked = ordinal_rank(df.withColumn("_u", uniform_draw(seed, key)),
-                          F.struct(F.col("_u"), F.col(key)), rank_col="_pos", total_rows=n)
-    expr = F.lit(None).cast("string")
+                          F.struct(F.col("_u"), F.col(key)), rank_col="_pos")
+    expr = F.lit(remainder).cast("string")
     edge = 0
     cases = []
     for q, name in zip(quotas, names):
@@ -78,8 +79,10 @@ def split_exact(df: DataFrame, key: str, seed: int = 42, percents: Sequence[floa
 def split_holdout(df: DataFrame, order_col: str, n: int = 5000, out: str = "role",
                   held: str = "validation", rest: str = "train") -> DataFrame:
     """The first ``n`` rows by ``order_col`` (unique) get ``held``; the others ``rest``."""
-    ranked = ordinal_rank(df, F.struct(F.col(order_col)), rank_col="_pos")
-    return ranked.withColumn(out, F.when(F.col("_pos") <= n, F.lit(held)).otherwise(F.lit(rest))).drop("_pos")
+    first = df.select(order_col).orderBy(F.col(order_col).asc_nulls_first()).limit(n)
+    last = first.agg(F.max(order_col)).first()[0]
+    among = F.lit(n > 0) & (F.col(order_col).isNull() | (F.col(order_col) <= F.lit(last)))
+    return df.withColumn(out, F.when(among, F.lit(held)).otherwise(F.lit(rest)))
 
 
 def assign_batches(df: DataFrame, order_col: str, size: int = 100, batch_col: str = "batch",
@@ -92,7 +95,7 @@ def assign_batches(df: DataFrame, order_col: str, size: int = 100, batch_col: st
 def assign_chunks(df: DataFrame, order_col: str, n: int = 4, chunk_col: str = "chunk") -> DataFrame:
     """``n`` consecutive near-equal chunks (1-based); the first ``N mod n`` hold one row more."""
     total = df.count()
-    ranked = ordinal_rank(df, F.struct(F.col(order_col)), rank_col="_pos", total_rows=total)
+    ranked = ordinal_rank(df, F.struct(F.col(order_col)), rank_col="_pos")
     base, extra = divmod(total, n)
     big_rows = extra * (base + 1)
     pos0 = F.col("_pos") - 1

@@ -158,7 +158,7 @@ def segment_range_summary(bars: DataFrame) -> DataFrame:
                           "file_path", "line_no")
     groups = ["marketsegment", "bar_date"]
     stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("bars"), F.avg("pct_change").alias("mean_range"))
-    med = exact_median(keyed, "pct_change", groups, out="median_range", tiebreak=["file_path", "line_no"])
+    med = exact_median(keyed, "pct_change", groups, out="median_range")
     cond = stats["marketsegment"].eqNullSafe(med["marketsegment"]) & (stats["bar_date"] == med["bar_date"])
     return stats.join(med, cond, "left").select(stats["marketsegment"], stats["bar_date"], "bars", "mean_range",
                                                 "median_range")

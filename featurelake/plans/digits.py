@@ -227,12 +227,15 @@ def digit_zero_scores(spark: SparkSession, tables_dir: str, root: str | None = N
         binarize_label("label", 0.0).alias("target"))
     model = _zero_detector(exported.where(F.col("subset") == "train"))
     save_model(model, root, "digit-zero")
-    test = assign_chunks(exported.where(F.col("subset") == "test"), "record_id", 4)
-    scored = model.transform(test)
-    return scored.select(
+    test = exported.where(F.col("subset") == "test")
+    # only ids are ranked; the wide vectors then get their chunk by a join
+    chunks = assign_chunks(test.select("record_id").distinct(), "record_id", 4)
+    predictions = os.path.join(root, "predictions")
+    model.transform(test.join(chunks, "record_id")).select(
         "record_id", F.col("target").alias("label"),
         vector_to_array("probability").getItem(1).alias("score"),
-        F.col("prediction").alias("predicted_label"))
+        F.col("prediction").alias("predicted_label"), "chunk").write.partitionBy("chunk").parquet(predictions)
+    return spark.read.parquet(predictions).drop("chunk")
 
 
 def digit_zero_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def libsvm_parse_job(spark: SparkSession, tables_dir: str, quarantine_path: str
 def mdape_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact MdAPE of the rounded-up stand-in prediction, per source and overall."""
     scored = _staged_specimens(spark, tables_dir).withColumn("prediction", stand_in_prediction())
-    report = mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"], tiebreak=["specimen_id"])
+    report = mdape(with_overall(scored, "source", ALL), "label", "prediction", ["source"])
     return with_overall_row(report, "source", ALL, ["rows", "zero_labels"])
 
 
@@ -119,7 +119,7 @@ def variant_quality_job(spark: SparkSession, tables_dir: str, variants=DEFAULT_V
     """Shadow traffic: every specimen scored by every variant, RMSE and MdAPE per variant."""
     scored = score_variants(_staged_specimens(spark, tables_dir), variants, "specimen_id", "shadow")
     errors = rmse(scored, "label", "prediction", ["variant"])
-    med = mdape(scored, "label", "prediction", ["variant"], tiebreak=["specimen_id"]).select("variant", "mdape")
+    med = mdape(scored, "label", "prediction", ["variant"]).select("variant", "mdape")
     return errors.join(med, "variant", "left").select("variant", "rows", "rmse", "mdape")
 
 
@@ -195,11 +195,13 @@ def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str
     spark.createDataFrame(curve, "round int, rmse double").coalesce(1).write.mode("overwrite").parquet(
         os.path.join(root, "validation_curve"))
     test = assign_batches(split.where(F.col("split") == "test"), "specimen_id", batch_size)
-    scored = model.transform(test).select("specimen_id", "batch", "label", "prediction")
+    predictions = os.path.join(root, "predictions")
+    model.transform(test).select("specimen_id", "batch", "label", "prediction").write.parquet(predictions)
+    scored = spark.read.parquet(predictions)
     # Each measure is a one-row aggregate; the report is assembled from those scalars.
     sizes = split.groupBy().agg(*[F.count_if(F.col("split") == s).alias(s) for s in ("train", "validation", "test")]).first()
     err = rmse(scored, "label", "prediction").first()
-    med = mdape(scored, "label", "prediction", absolute_label=True, tiebreak=["specimen_id"]).first()
+    med = mdape(scored, "label", "prediction", absolute_label=True).first()
     return spark.createDataFrame(
         [(sizes["train"], sizes["validation"], sizes["test"], err["rmse"], med["mdape"], med["zero_labels"])],
         "train_rows bigint, validation_rows bigint, test_rows bigint, test_rmse double, test_mdape double, "
@@ -223,5 +225,5 @@ def specimen_feature_profile_job(spark: SparkSession, tables_dir: str) -> DataFr
     groups = ["source", "feature"]
     stats = long.groupBy(*groups).agg(F.count(F.lit(1)).alias("specimens"), F.avg("value").alias("mean"),
                                       F.stddev_pop("value").alias("stddev"))
-    med = exact_median(long, "value", groups, out="median", tiebreak=["specimen_id"])
+    med = exact_median(long, "value", groups, out="median")
     return stats.join(med, groups, "left").select(*groups, "specimens", "mean", "stddev", "median")

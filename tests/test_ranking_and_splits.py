@@ -7,18 +7,20 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from featurelake.operators import ranking
 from featurelake.operators.ranking import ordinal_rank
 from featurelake.operators.splits import (assign_batches, assign_chunks, exact_quotas, split_exact, split_holdout,
                                           split_weighted)
 
 
 @pytest.fixture()
-def tiny_buckets(monkeypatch):
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 37)
+def many_parts(spark):
+    """Small inputs stay spread over several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_rank_matches_sort_with_many_buckets(spark, tiny_buckets):
+def test_rank_matches_sort_with_many_partitions(spark, many_parts):
     rnd = random.Random(3)
     rows = [(i, rnd.choice(["a", "b", None]), rnd.random()) for i in range(1000)]
     df = spark.createDataFrame(rows, "id long, g string, x double").repartition(7)
@@ -36,7 +38,7 @@ def test_exact_quotas_formula():
     assert exact_quotas(10000, (70, 15, 15)) == [7000, 1500, 1500]
 
 
-def test_exact_split_sizes_and_partitioning(spark, tiny_buckets):
+def test_exact_split_sizes_and_partitioning(spark, many_parts):
     df = spark.createDataFrame([(i,) for i in range(90)], "id long")
     a = {r["id"]: r["split"] for r in split_exact(df.repartition(1), "id", 5).collect()}
     b = {r["id"]: r["split"] for r in split_exact(df.repartition(9), "id", 5).collect()}
@@ -56,7 +58,7 @@ def test_weighted_split_is_stable_and_near_weights(spark):
         assert abs(counts[name] / n - w) <= 4 * (w * (1 - w) / n) ** 0.5
 
 
-def test_holdout_batches_and_chunks(spark, tiny_buckets):
+def test_holdout_batches_and_chunks(spark, many_parts):
     df = spark.createDataFrame([(i * 3,) for i in range(250)], "id long").repartition(4)
     roles = {r["id"]: r["role"] for r in split_holdout(df, "id", 100).collect()}
     assert sum(1 for v in roles.values() if v == "validation") == 100
@@ -68,3 +70,16 @@ def test_holdout_batches_and_chunks(spark, tiny_buckets):
     assert chunks == [1, 1, 1, 2, 2, 2, 3, 3, 4, 4]
     three = spark.createDataFrame([(i,) for i in range(3)], "id long")
     assert [r["chunk"] for r in assign_chunks(three, "id", 4).orderBy("id").collect()] == [1, 2, 3]
+
+
+def test_left_over_rows_can_join_a_split(spark):
+    df = spark.range(90)
+    counts = {r["split"]: r["count"] for r in split_exact(df, "id", 5, remainder="train").groupBy("split").count().collect()}
+    assert counts == {"train": 64, "validation": 13, "test": 13}
+
+
+def test_ranking_keeps_wide_rows_and_null_groups(spark, many_parts):
+    df = spark.range(300).selectExpr("id", "if(id % 3 = 0, null, id % 3) g", "array_repeat(id * 1.5D, 784) wide")
+    got = ordinal_rank(df, F.struct(-F.col("id")), ["g"]).collect()
+    assert len(got) == 300
+    assert all(r["rank"] == 100 - r["id"] // 3 and r["wide"] == [r["id"] * 1.5] * 784 for r in got)

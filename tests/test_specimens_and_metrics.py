@@ -52,13 +52,16 @@ def test_mdape_and_rmse_worked_example(spark):
     assert r["rmse"] == pytest.approx(0.692838, abs=1e-6)
 
 
-def test_exact_median_even_odd_and_skew(spark, monkeypatch):
-    from featurelake.operators import ranking
-    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 5)
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_exact_median_even_odd_and_skew(spark, coalesce):
     rows = [("a", float(v), i) for i, v in enumerate([1, 2, 3, 10])] + [("b", 0.0, 100 + i) for i in range(40)] + \
            [("b", 7.0, 200)]
     df = spark.createDataFrame(rows, "g string, v double, id long")
-    got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"], tiebreak=["id"]).collect()}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    try:
+        got = {r["g"]: r["median"] for r in exact_median(df, "v", ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert got == {"a": 2.5, "b": 0.0}
 
 
