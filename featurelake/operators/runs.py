@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from featurelake.functions.parsing import parse_decimal
 from featurelake.operators.ranking import ordinal_rank
+from featurelake.session import stage
 
 # Raw statuses (compared upper-cased and trimmed) that end a stage, per stage.
 # Any other status is Running.
@@ -168,3 +169,21 @@ def stage_durations(polls: DataFrame) -> DataFrame:
     states = latest_run_state(polls).select("run_id", "stage", "state")
     return spans.join(states, ["run_id", "stage"]).select(
         "run_id", "stage", "first_ts", "last_ts", "seconds", "polls", "state")
+
+
+def run_leaderboard(logs: DataFrame, objective: str = "accuracy", maximize: bool = True) -> DataFrame:
+    """Runs ranked by the last value of ``objective`` in their logs, better first, ties by run_id.
+
+    ``points`` counts the logged values, ``final`` is the one at the latest time (the better one if there are
+    several) and ``best`` the best of all.  Runs that never logged the objective are listed without a rank.
+    """
+    sign = 1.0 if maximize else -1.0
+    points = extract_log_metrics(logs).where(F.col("metric") == objective).select(
+        "run_id", "ts", (F.col("value") * sign).alias("v"))
+    runs = points.unionByName(logs.select("run_id").distinct(), allowMissingColumns=True).groupBy("run_id").agg(
+        F.count("v").alias("points"), F.max(F.when(F.col("v").isNotNull(), F.struct("ts", "v")))["v"].alias("final"),
+        F.max("v").alias("best"))
+    runs = stage(runs, "run-points")
+    ranked = ordinal_rank(runs.where("points > 0"), F.struct(-F.col("final"), "run_id"))
+    return ranked.unionByName(runs.where("points = 0"), allowMissingColumns=True).select(
+        "run_id", "points", (F.col("final") * sign).alias("final"), (F.col("best") * sign).alias("best"), "rank")

@@ -110,3 +110,31 @@ def scoring_payloads(batched: DataFrame, key: str, batch: str = "batch", feature
         F.sort_array(F.collect_list(F.struct(F.col(key), F.col("_line")))).alias("_items"))
     return grouped.select(batch, "rows", "first_id", "last_id",
                           F.array_join(F.transform("_items", lambda s: s["_line"]), "\n").alias("payload"))
+
+
+def libsvm_requests(batched: DataFrame, key: str, line: str = "line", batch: str = "batch") -> DataFrame:
+    """One LIBSVM request text per batch: its lines as delivered, trimmed, in key order.
+
+    ``items`` keeps the batch's rows in the same order, to pair a reply with them.
+    """
+    others = [c for c in batched.columns if c not in (batch, key, line)]
+    items = batched.groupBy(batch).agg(F.sort_array(F.collect_list(F.struct(
+        key, F.btrim(F.col(line), F.lit(" \t")).alias("line"), *others))).alias("items"))
+    return items.select(batch, F.array_join("items.line", "\n").alias("request"), "items")
+
+
+def pair_replies(replied: DataFrame, reply: str = "reply", out: str = "prediction") -> DataFrame:
+    """One row per item with its 0-based ``position`` and the reply's value there.
+
+    A reply with more or fewer values than items, or with one that isn't a number, fails the job.
+    """
+    values = F.split(reply, ",")
+    checked = F.when(F.size(values) == F.size("items"), values).otherwise(
+        F.raise_error(F.concat(F.lit("reply does not fit its request: "), F.col(reply))))
+    rows = replied.withColumn("_values", checked).select(
+        "*", F.posexplode("items").alias("position", "_item"))
+    text = F.get("_values", F.col("position"))
+    number = text.try_cast("double")
+    value = F.when(number.isNotNull() & ~F.isnan(number), number).otherwise(
+        F.raise_error(F.concat(F.lit("reply value is not a number: "), text)).cast("double"))
+    return rows.withColumn(out, value).select("*", "_item.*").drop("_item", "_values", "items", reply)

@@ -6,7 +6,7 @@ Parquet tables and returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.operators.bar_quality import bar_quality_report, current_bars
@@ -167,3 +167,28 @@ def segment_range_summary(bars: DataFrame) -> DataFrame:
 def segment_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily distribution of bar ranges per market segment."""
     return segment_range_summary(read_table(spark, tables_dir, "bars"))
+
+
+def daily_prices(current: DataFrame) -> DataFrame:
+    """Open, high, low, close, volume and day-over-day return per instrument and UTC date of a current-bars table.
+
+    NULLs are passed over within a day.  The previous close is that of the instrument's previous date with bars.
+    """
+    def at(price: str) -> Column:
+        return F.when(F.col(price).isNotNull(), F.col("gmt_datetime"))
+
+    days = current.groupBy("isin", F.to_date("gmt_datetime").alias("date")).agg(
+        F.count("*").alias("bars"), F.min_by("startprice", at("startprice")).alias("open"),
+        F.max("maxprice").alias("high"), F.min("minprice").alias("low"),
+        F.max_by("endprice", at("endprice")).alias("close"),
+        F.try_sum("numberofcontracts").alias("contracts"), F.try_sum("numberoftrades").alias("trades"))
+    previous = F.lag("close").over(Window.partitionBy("isin").orderBy("date"))
+    return days.withColumn("previous_close", previous).withColumn(
+        "daily_return", F.try_divide("close", "previous_close") - 1)
+
+
+def daily_price_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Replace the lake's daily price table from corrected bars, and return it."""
+    path = table_path or scratch_path(spark, "daily-prices")
+    daily_prices(current_bars(read_table(spark, tables_dir, "bars"))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

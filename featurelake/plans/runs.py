@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.operators.runs import (best_trial, extract_log_metrics, latest_run_state, metric_history,
-                                        metric_summary, stage_durations, trial_status_counts)
+                                        metric_summary, run_leaderboard, stage_durations, trial_status_counts)
 from featurelake.tables import read_table
 
 
@@ -54,3 +54,8 @@ def stage_duration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First, last, least and greatest value of every run's metric series, to compare runs at a glance."""
     return metric_summary(read_table(spark, tables_dir, "run_metrics"))
+
+
+def run_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training runs ranked by their last logged accuracy, to choose the run to deploy."""
+    return run_leaderboard(read_table(spark, tables_dir, "run_logs"))

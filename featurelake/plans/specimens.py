@@ -10,13 +10,14 @@ from __future__ import annotations
 import os
 
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
 from featurelake.models.training import array_to_vector_stage, boosted_regressor, fit_pipeline, linear_regressor
 from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall, with_overall_row
-from featurelake.operators.scoring import LinearModel, Variant, score_linear, score_variants, scoring_payloads
+from featurelake.operators.scoring import (LinearModel, Variant, libsvm_requests, pair_replies, score_linear, score_variants,
+                                           scoring_payloads)
 from featurelake.operators.splits import assign_batches, split_exact
 from featurelake.session import scratch_path, stage
 from featurelake.sources.libsvm import (feature, parse_libsvm, quarantine_invalid, read_libsvm, valid_specimens,
@@ -227,3 +228,24 @@ def specimen_feature_profile_job(spark: SparkSession, tables_dir: str) -> DataFr
                                       F.stddev_pop("value").alias("stddev"))
     med = exact_median(long, "value", groups, out="median")
     return stats.join(med, groups, "left").select(*groups, "specimens", "mean", "stddev", "median")
+
+
+def stand_in_reply(request: str = "request") -> Column:
+    """What a model endpoint would answer: one number per LIBSVM line of the request, joined by commas."""
+    def score(line: Column) -> Column:
+        def x(i: int) -> Column:
+            return F.coalesce(F.regexp_extract(line, rf"\s{i}:(\S+)", 1).try_cast("double"), F.lit(0.0))
+        return (F.lit(2.5) + F.lit(22.0) * x(8) + F.lit(9.0) * x(4)).cast("string")
+
+    return F.array_join(F.transform(F.split(request, "\n"), score), ",")
+
+
+def request_scoring_job(spark: SparkSession, tables_dir: str, size: int = 100, root: str | None = None) -> DataFrame:
+    """Score specimens through LIBSVM request texts of ``size`` lines; requests and replies are kept below ``root``."""
+    path = os.path.join(root or scratch_path(spark, "request-scoring"), "replies")
+    parsed = parse_libsvm(read_table(spark, tables_dir, "specimens"), "line", NUM_FEATURES).where("valid")
+    batched = assign_batches(parsed.dropDuplicates(["specimen_id"]).select("specimen_id", "label", "line"),
+                             "specimen_id", size).drop("rank")
+    libsvm_requests(batched, "specimen_id").withColumn("reply", stand_in_reply()).write.parquet(path)
+    return pair_replies(spark.read.parquet(path)).select(
+        "specimen_id", "batch", "position", "label", "prediction", F.ceil("prediction").alias("rounded"))

@@ -42,11 +42,11 @@ def stream_scoring_job(spark: SparkSession, tables_dir: str, root: str | None =
 def run_state_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Current run-stage states maintained from a stream of status polls."""
     root = root or scratch_path(spark, "run-state-stream")
-    changes, checkpoint = os.path.join(root, "changes"), os.path.join(root, "checkpoint")
+    table, checkpoint = os.path.join(root, "run_states"), os.path.join(root, "checkpoint")
     for _ in range(2):
         polls = _stream(spark, tables_dir, "run_polls")
-        update_run_states(spark, polls, changes, checkpoint)
-    return current_run_states(spark, changes)
+        update_run_states(spark, polls, table, checkpoint)
+    return current_run_states(spark, table)
 
 
 def log_metric_stream_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

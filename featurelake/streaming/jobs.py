@@ -85,27 +85,33 @@ def score_specimen_stream(spark: SparkSession, stream: DataFrame, model: Pipelin
     _run_until_caught_up(query)
 
 
-def update_run_states(spark: SparkSession, polls: DataFrame, changes_path: str, checkpoint: str) -> None:
+def update_run_states(spark: SparkSession, polls: DataFrame, table_path: str, checkpoint: str) -> None:
     """Keep the latest state of every run stage up to date from a stream of status polls.
 
     A streaming aggregation keeps, per stage, the greatest (ts, state rank,
-    ...) poll seen so far in its state store; each micro-batch appends the
-    stages it changed.  Late polls older than a stage's latest never win.
+    ...) poll seen so far in its state store; each micro-batch merges the
+    stages it changed into the table and writes that as a new version, so a
+    replayed batch changes nothing.  Late polls older than a stage's latest
+    never win.
     """
     best = reduce_states(latest_state_candidates(polls))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(changes_path, f"batch={batch_id}"))
+        if batch_id:
+            before = batch.sparkSession.read.parquet(os.path.join(table_path, f"version={batch_id - 1}"))
+            batch = reduce_states(before.unionByName(batch))
+        batch.write.mode("overwrite").parquet(os.path.join(table_path, f"version={batch_id}"))
 
     query = (best.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run_until_caught_up(query)
 
 
-def current_run_states(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The current-state table: the greatest recorded poll per run stage."""
-    changes = spark.read.parquet(changes_path).drop("batch")
-    return state_rows(reduce_states(changes))
+def current_run_states(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of the current-state table: one row per run stage."""
+    versions = spark.read.parquet(table_path)
+    newest = versions.agg(F.max("version")).first()[0]
+    return state_rows(versions.where(F.col("version") == newest).drop("version"))
 
 
 def append_log_metrics(spark: SparkSession, logs: DataFrame, out_path: str, checkpoint: str) -> None:
