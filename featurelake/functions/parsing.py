@@ -67,3 +67,13 @@ def compose_utc_timestamp(date_col, time_col, tz: str = "UTC") -> Column:
     ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit(tz))
     # make_timestamp accepts second = 60 (rolls over); the text form does not.
     return F.when(ok & (second < 60), ts).cast("timestamp")
+
+
+def utc_day(ts) -> Column:
+    """The UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86_400)).cast("int"))
+
+
+def utc_month(ts) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_day(ts), "month")

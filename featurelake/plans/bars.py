@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featurelake.functions.parsing import utc_day
 from featurelake.operators.bar_quality import bar_quality_report, current_bars
 from featurelake.operators.features import (bar_features, category_codebook, next_value_label, parse_bar_fields,
                                             relative_range)
@@ -86,11 +87,6 @@ def bar_gap_job(spark: SparkSession, tables_dir: str, min_gap_hours: float = 24.
     return bar_gap_report(read_table(spark, tables_dir, "bars"), min_gap_hours)
 
 
-def _utc_day(ts_col: str) -> F.Column:
-    """The UTC calendar day of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts_col)) / F.lit(86_400)).cast("int"))
-
-
 def late_delivery_report(bars: DataFrame) -> DataFrame:
     """Per delivery day: bars received, bars received a day or more after their bar date, and corrections.
 
@@ -102,16 +98,16 @@ def late_delivery_report(bars: DataFrame) -> DataFrame:
     parsed = parse_bar_fields(bars)
     w = Window.partitionBy("isin", "gmt_datetime").orderBy("received_at", "file_path", "line_no")
     keyed = F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull()
-    late = (F.datediff(_utc_day("received_at"), _utc_day("gmt_datetime")) >= 1).alias("late")
+    late = (F.datediff(utc_day("received_at"), utc_day("gmt_datetime")) >= 1).alias("late")
     prev_file = F.lag("file_path").over(w)
     prev_close = F.lag("endprice").over(w)
     flagged = parsed.where(keyed).select(
-        _utc_day("received_at").alias("delivery_day"), late,
+        utc_day("received_at").alias("delivery_day"), late,
         (prev_file.isNotNull() & (prev_file != F.col("file_path"))
          & ~prev_close.eqNullSafe(F.col("endprice"))).alias("correction"))
     # bars without an instrument or a time can't be corrections, and would all share one window
     flagged = flagged.unionByName(parsed.where(~keyed).select(
-        _utc_day("received_at").alias("delivery_day"), late, F.lit(False).alias("correction")))
+        utc_day("received_at").alias("delivery_day"), late, F.lit(False).alias("correction")))
     return flagged.groupBy("delivery_day").agg(
         F.count(F.lit(1)).alias("bars"),
         F.count_if(F.col("late")).alias("late_bars"),
@@ -132,7 +128,7 @@ def instrument_activity(bars: DataFrame) -> DataFrame:
     the shuffle, so a busy instrument never lands whole in one task.
     """
     parsed = parse_bar_fields(bars).where(F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull())
-    return parsed.groupBy("isin", _utc_day("gmt_datetime").alias("bar_date")).agg(
+    return parsed.groupBy("isin", utc_day("gmt_datetime").alias("bar_date")).agg(
         F.count(F.lit(1)).alias("bars"),
         F.sum("numberofcontracts").alias("contracts"),
         F.sum("numberoftrades").alias("trades"),
@@ -154,7 +150,7 @@ def segment_range_summary(bars: DataFrame) -> DataFrame:
     """
     ranged = relative_range(parse_bar_fields(bars)).where(
         F.col("gmt_datetime").isNotNull() & F.col("pct_change").isNotNull())
-    keyed = ranged.select("marketsegment", _utc_day("gmt_datetime").alias("bar_date"), "pct_change",
+    keyed = ranged.select("marketsegment", utc_day("gmt_datetime").alias("bar_date"), "pct_change",
                           "file_path", "line_no")
     groups = ["marketsegment", "bar_date"]
     stats = keyed.groupBy(*groups).agg(F.count(F.lit(1)).alias("bars"), F.avg("pct_change").alias("mean_range"))
