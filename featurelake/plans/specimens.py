@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
-from featurelake.models.training import array_to_vector_stage, boosted_regressor, fit_pipeline, linear_regressor
+from featurelake.models.training import array_to_vector_stage, boosting_curve, fit_boosted_trees, fit_pipeline, linear_regressor
 from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall, with_overall_row
 from featurelake.operators.scoring import (LinearModel, Variant, libsvm_requests, pair_replies, score_linear, score_variants,
                                            scoring_payloads)
@@ -160,23 +160,11 @@ def model_registry_job(spark: SparkSession, tables_dir: str, root: str | None =
     return before.join(after, "specimen_id")
 
 
-def _fit_boosted(train: DataFrame, rounds: int = 50):
-    return fit_pipeline(train, array_to_vector_stage(), boosted_regressor("label", rounds=rounds))
-
-
-def _validation_rmse(model, validation: DataFrame) -> list[tuple[int, float]]:
-    """(round, RMSE) on ``validation`` for the model made of the first ``round`` trees (one distributed pass)."""
-    gbt = model.stages[-1]
-    mse = gbt.evaluateEachIteration(model.stages[0].transform(validation), "squared")
-    return [(i + 1, float(m) ** 0.5) for i, m in enumerate(mse)]
-
-
 def validation_curve_job(spark: SparkSession, tables_dir: str, seed: int = 42, rounds: int = 50) -> DataFrame:
     """Validation RMSE of boosted trees after each boosting round."""
-    split = _split_specimens(spark, tables_dir, seed)
-    model = _fit_boosted(split.where(F.col("split") == "train"), rounds)
-    curve = _validation_rmse(model, split.where(F.col("split") == "validation"))
-    return spark.createDataFrame(curve, "round int, rmse double")
+    split = stage(_split_specimens(spark, tables_dir, seed), "specimen-split")
+    model = fit_boosted_trees(split.where(F.col("split") == "train"), array_to_vector_stage(), "label", rounds=rounds)
+    return boosting_curve(model, split.where(F.col("split") == "validation"), "label")
 
 
 def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = 42,
@@ -189,12 +177,11 @@ def ring_regression_workflow_job(spark: SparkSession, tables_dir: str, root: str
     split = spark.read.parquet(staged)
     for name in ("train", "validation", "test"):
         write_libsvm(split.where(F.col("split") == name), os.path.join(root, "libsvm", name))
-    model = _fit_boosted(split.where(F.col("split") == "train"), rounds)
+    model = fit_boosted_trees(split.where(F.col("split") == "train"), array_to_vector_stage(), "label", rounds=rounds)
     save_model(model, root, "ring-boosted")
     # Validation error after every boosting round, kept beside the model.
-    curve = _validation_rmse(model, split.where(F.col("split") == "validation"))
-    spark.createDataFrame(curve, "round int, rmse double").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(root, "validation_curve"))
+    curve = boosting_curve(model, split.where(F.col("split") == "validation"), "label")
+    curve.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "validation_curve"))
     test = assign_batches(split.where(F.col("split") == "test"), "specimen_id", batch_size)
     predictions = os.path.join(root, "predictions")
     model.transform(test).select("specimen_id", "batch", "label", "prediction").write.parquet(predictions)

@@ -9,8 +9,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
-from featurelake.models.training import array_to_vector_stage, boosted_regressor, fit_pipeline, linear_regressor
+from featurelake.models.training import array_to_vector_stage, boosting_curve, fit_boosted_trees, fit_pipeline, linear_regressor
 from featurelake.models.tuning import draw_params, random_search
+from featurelake.plans.specimens import validation_curve_job
 from featurelake.streaming.jobs import score_specimen_stream, table_stream
 
 
@@ -32,12 +33,20 @@ def test_linear_regression_recovers_plant(spark, planted):
     assert model.stages[-1].intercept == pytest.approx(3.0, abs=0.05)
 
 
-def test_boosted_trees_beat_constant(spark, planted):
-    model = fit_pipeline(planted, array_to_vector_stage(), boosted_regressor("label", rounds=10))
-    scored = model.transform(planted)
+def test_boosted_trees_beat_constant_and_load_alike(planted, tmp_dir):
+    model = fit_boosted_trees(planted, array_to_vector_stage(), "label", rounds=12)
+    scored = PipelineModel.load(save_model(model, tmp_dir, "boosted")).transform(planted)
     err = scored.select(F.sqrt(F.avg(F.pow(F.col("label") - F.col("prediction"), 2)))).first()[0]
     spread = planted.select(F.stddev_pop("label")).first()[0]
     assert err < 0.5 * spread
+    curve = [r["rmse"] for r in boosting_curve(model, planted, "label").orderBy("round").collect()]
+    assert len(curve) == 12 and curve[-1] == pytest.approx(err) and curve == sorted(curve, reverse=True)
+    assert 0.7 * spread < curve[0] < spread  # the first tree is shrunk like the others
+
+
+def test_validation_error_falls_over_fifty_rounds(spark, sf001):
+    curve = validation_curve_job(spark, sf001).orderBy("round").collect()
+    assert [r["round"] for r in curve] == list(range(1, 51)) and curve[-1]["rmse"] < curve[0]["rmse"]
 
 
 def test_registry_round_trip_and_replace(spark, planted, tmp_dir):
