@@ -96,7 +96,7 @@ def bar_training_sets(spark: SparkSession, src: str, lake: str, seed: int = 42,
 
 
 def register_bar_lake(spark: SparkSession, lake: str, database: str = "bar_lake") -> DataFrame:
-    """Register raw (Parquet) and the three split folders (CSV with header) as catalog tables."""
+    """Register raw (Parquet) and the three split folders (CSV with header) in the catalog."""
     tables = {"raw": (os.path.join(lake, "raw"), "parquet", None, {})}
     for name in SPLIT_NAMES:
         tables[name] = (os.path.join(lake, name), "csv", TRAINING_SCHEMA, {"header": "true"})

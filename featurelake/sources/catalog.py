@@ -1,4 +1,4 @@
-"""Registering lake folders as catalog tables and describing their columns."""
+"""Registering lake folders in the catalog and describing their columns."""
 
 from __future__ import annotations
 
@@ -8,18 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def register_table(spark: SparkSession, database: str, name: str, path: str, source: str,
-                   schema: T.StructType | None = None, **options: str) -> None:
-    """Create or replace an external table over ``path``.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    The table reads the folder at query time, so rows written later are
-    visible; registering again drops the old definition first.
+
+def register_folder(spark: SparkSession, database: str, name: str, path: str, source: str,
+                    schema: T.StructType | None = None, **options: str) -> None:
+    """Create or replace ``database.name`` over the files in ``path``; ``schema`` gives columns of a text format a type.
+
+    It is a view, which lists the folder for each query.  Spark remembers the files of a table over a folder, so that
+    rows written to the folder later would stay unseen.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    full = f"`{database}`.`{name}`"
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.catalog.createTable(f"{database}.{name}", path=path, source=source, schema=schema, **options)
-    spark.catalog.refreshTable(f"{database}.{name}")
+    columns = "*" if schema is None else ", ".join(
+        f"try_cast({_quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in schema)
+    given = ", ".join(f"{_quoted(key)} = '{value}'" for key, value in options.items())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS SELECT {columns} "
+              f"FROM {source}.{_quoted(path)}{f' WITH ({given})' if given else ''}")
 
 
 def describe_tables(spark: SparkSession, database: str, names: list[str]) -> DataFrame:
@@ -35,5 +40,5 @@ def register_lake_tables(spark: SparkSession, database: str, tables: Mapping[str
                                                                                        dict]]) -> DataFrame:
     """Register each ``name -> (path, source, schema, options)`` and describe the columns."""
     for name, (path, source, schema, options) in tables.items():
-        register_table(spark, database, name, path, source, schema, **options)
+        register_folder(spark, database, name, path, source, schema, **options)
     return describe_tables(spark, database, list(tables))
