@@ -5,8 +5,9 @@ The steps:
 
 1. Every start of a window is keyed by the least hash of the short strings in
    its window, so equal windows have equal keys wherever they stand.  A key
-   found in one place only has no repeated window.  The bytes around the
-   other keys are cut out as pieces; equal pieces are kept once.
+   whose short string stands in one place only has no repeated window.  The
+   bytes around the other keys are cut out as pieces; equal pieces are kept
+   once.
 2. Pieces of one key meet in one task.  They are read in symbols of
    ``SYMBOL`` bytes and dealt to shards, and each shard's suffixes are sorted
    and transformed on their own.
@@ -68,9 +69,9 @@ def string_hashes(data: np.ndarray, size: int) -> np.ndarray:
     return mix64(done)
 
 
-def window_keys(data: np.ndarray) -> np.ndarray:
+def window_keys(anchors: np.ndarray) -> np.ndarray:
     """For each start of a window, the least hash of the anchors inside the window."""
-    low, width, span = string_hashes(data, ANCHOR), 1, WINDOW - ANCHOR + 1
+    low, width, span = anchors, 1, WINDOW - ANCHOR + 1
     while 2 * width <= span:
         low = np.minimum(low[:-width], low[width:])
         width *= 2
@@ -139,19 +140,26 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(content, text) to (key, content, start, stop): runs of window starts with one key."""
+    """(content, text) to (key, content, start, stop, places): runs of window starts with one key.
+
+    ``places``: how often the key's anchor stands in the run.  Text that repeats itself at a short distance, such as a
+    doubled line, lies in a single run with several.
+    """
     for batch in batches:
         parts = []
         for content, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             data = utf8(text.as_py())
             if len(data) >= WINDOW:
-                keys = window_keys(data)
+                anchors = string_hashes(data, ANCHOR)
+                keys = window_keys(anchors)
                 starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-                parts.append((keys[starts].view(np.int64), np.full(len(starts), content), starts,
-                              np.append(starts[1:], len(keys))))
+                stops = np.append(starts[1:], len(keys))
+                places = [np.count_nonzero(anchors[a:b + WINDOW - ANCHOR] == key)
+                          for a, b, key in zip(starts.tolist(), stops.tolist(), keys[starts])]
+                parts.append((keys[starts].view(np.int64), np.full(len(starts), content), starts, stops, places))
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)],
-                                             ["key", "content", "start", "stop"])
+                                             ["key", "content", "start", "stop", "places"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,8 +237,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     present = docs.filter(F.octet_length("text") >= WINDOW).select(F.xxhash64("text").alias("content"), "text")
     copied = present.groupBy("content").agg((F.count("*") > 1).alias("copied"))
-    keyed = stage(present.mapInArrow(_keys, "key long, content long, start long, stop long").distinct(), "window-keys")
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    keyed = stage(present.mapInArrow(_keys, "key long, content long, start long, stop long, places long").distinct(),
+                  "window-keys")
+    shared = keyed.groupBy("key").agg(F.sum("places").alias("n")).filter("n > 1").select("key")
     spans = (keyed.join(shared, "key").groupBy("content")
              .agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans")))
     concerned = stage(copied.join(spans, "content", "left").filter("copied or spans is not null"), "concerned-texts")

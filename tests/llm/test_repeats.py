@@ -53,6 +53,17 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch, max_pieces):
     assert repeats.repeat_report(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("max_pieces", [repeats.MAX_PIECES, 0])
+def test_repeats_at_a_short_distance_inside_one_text(spark, monkeypatch, max_pieces):
+    monkeypatch.setattr(repeats, "MAX_PIECES", max_pieces)
+    # no two of these texts share a window
+    texts = ["x" * 2_000, letters(21, 337) * 3, letters(22, 338) * 3, letters(23, 700) + letters(24, 259) * 3 + letters(25, 90),
+             "yz" * 201, "w" * 401, "v" * 400, letters(26, 150) * 2 + letters(27, 600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.repeat_report(docs).collect()}
+    assert [rows[k] for k in range(len(texts))] == plain(texts)
+
+
 def test_merged_transforms_find_every_repeated_window():
     draw = random.Random(11)
     pool = [letters(k, 600).encode() for k in range(5)]
