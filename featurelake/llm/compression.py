@@ -3,7 +3,8 @@
 A text that repeats itself compresses far better than prose, random strings
 hardly compress.  The ratio (raw bytes over compressed bytes) of good prose
 also grows with its length, because a longer text offers more to refer back
-to, so each length class has limits of its own.  Two checks apply:
+to, and the ratio of random strings grows too, because the format's own
+overhead weighs less.  So the limits depend on the length.  Two checks apply:
 
 * the whole document must lie inside the band of its length class;
 * fixed chunks of the document are judged one by one, so that a long stretch
@@ -22,11 +23,14 @@ from pyspark.sql import DataFrame
 
 from featurelake.llm.words import shingle_hashes, utf8, word_hashes, word_spans
 
-#: (shortest length in bytes, least ratio, greatest ratio) by length class.  Texts below the first class are too
-#: short for a meaningful ratio and pass.
-DOCUMENT_BANDS = ((200, 1.1, 2.6), (1_000, 1.3, 3.0), (4_000, 1.5, 3.5), (16_000, 1.6, 4.5))
+#: (length in bytes, least ratio), with straight lines over the logarithm of the length between them.  Random base64
+#: lies below at every length (1.08 at 200 bytes, 1.29 at 1,000, 1.36 at most), ordinary prose above (1.12, 1.57, over 2).
+FLOORS = ((200, 1.1), (300, 1.15), (400, 1.21), (600, 1.3), (1_000, 1.38), (2_000, 1.43), (4_096, 1.46), (16_000, 1.5))
+#: (shortest length in bytes, greatest ratio) by length class.  Texts below the first class are too short for a
+#: meaningful ratio and pass.
+CEILINGS = ((200, 2.6), (1_000, 3.0), (4_000, 3.5), (16_000, 4.5))
 CHUNK_BYTES = 4_096
-CHUNK_BAND = (1.3, 3.5)
+CHUNK_CEILINGS = ((CHUNK_BYTES, 3.5),)
 BAD_CHUNK_SHARE = 0.3
 MIN_WORDS = 10
 MAX_REPEATED_SHARE = 20
@@ -39,13 +43,16 @@ SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lin
           "base_failed boolean, kept boolean, ratio double, n_chunks long, n_bad_chunks long")
 
 
-def in_band(n_bytes: int, ratio: float, bands=DOCUMENT_BANDS) -> bool:
-    """Whether a document of this length and ratio lies inside its class's band."""
-    verdict = True
-    for shortest, least, greatest in bands:
-        if n_bytes >= shortest:
-            verdict = least <= ratio <= greatest
-    return verdict
+def least_ratio(n_bytes: int) -> float:
+    """The ratio that a text of this length must reach."""
+    lengths, ratios = zip(*FLOORS)
+    return float(np.interp(np.log(n_bytes), np.log(lengths), ratios))
+
+
+def in_band(n_bytes: int, ratio: float, ceilings=CEILINGS) -> bool:
+    """Whether a text of this length and ratio lies inside the band for its length."""
+    greatest = [most for shortest, most in ceilings if n_bytes >= shortest]
+    return not greatest or least_ratio(n_bytes) <= ratio <= greatest[-1]
 
 
 def repeated_words(words: np.ndarray, size: int = 5) -> int:
@@ -83,7 +90,7 @@ def judge(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     # the last chunk takes the rest, so no chunk is shorter than CHUNK_BYTES
     cuts = [k * CHUNK_BYTES for k in range(len(raw) // CHUNK_BYTES)] + [len(raw)]
     chunks = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-    bad = sum(not CHUNK_BAND[0] <= len(c) / len(compressor.compress(c)) <= CHUNK_BAND[1] for c in chunks)
+    bad = sum(not in_band(len(c), len(c) / len(compressor.compress(c)), CHUNK_CEILINGS) for c in chunks)
     kept = not failed and in_band(len(raw), ratio) and bad <= BAD_CHUNK_SHARE * len(chunks)
     return (n_words, chars, int(_SYMBOLS[data].sum()), duplicate_lines(text or ""), n_repeat, failed, kept, ratio,
             len(chunks), bad)

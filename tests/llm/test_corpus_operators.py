@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 import zlib
@@ -10,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from featurelake.llm import (compression, decontaminate, jaccard, mixing, packing, quality, separators, shards,
                              surrogates)
@@ -73,6 +75,24 @@ def test_compression_rules_match_a_plain_count_and_judge_repetition(spark):
     assert compression.compression_quality(frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("word_chars", [8, 19, 76])
+def test_random_strings_fail_at_every_length(word_chars):
+    compressor = zstandard.ZstdCompressor(level=3)
+    draw = random.Random(word_chars)
+
+    def noise(n_bytes):
+        raw = base64.b64encode(draw.randbytes(n_bytes)).decode()
+        return "\n".join(raw[k:k + word_chars] for k in range(0, len(raw), word_chars))[:n_bytes]
+
+    for n_bytes in (200, 250, 350, 500, 700, 999, 1_000, 1_500, 2_500, 3_999, 4_000, 9_000, 15_999, 16_000, 90_000):
+        text = noise(n_bytes)
+        assert not compression.in_band(n_bytes, n_bytes / len(compressor.compress(text.encode()))), n_bytes
+    # a long stretch inside a good document
+    verdict = dict(zip([f.split()[0] for f in compression.SCHEMA.split(", ")][1:],
+                       compression.judge(prose(1, 3_000) + "\n" + noise(20_000), compressor)))
+    assert not verdict["base_failed"] and not verdict["kept"] and verdict["n_bad_chunks"] >= 4
+
+
 # --- near-duplicates ---
 
 def plain_links(texts, threshold=0.8):
