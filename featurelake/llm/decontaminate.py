@@ -4,9 +4,10 @@
 2. A window is a stretch of a document as long as an item, placed where the
    two share a run of five words at the same distance from the start.  Other
    windows share no shingle with any item, so their similarity is zero.
-3. Windows and items get 64-bit SimHash fingerprints of their words, weighted
-   by length.  Fingerprints are cut into four blocks of 16 bits; of two that
-   differ in at most 11 bits, some block differs in at most two.  Items are
+3. Windows and items get 64-bit SimHash fingerprints of their words.  All words
+   weigh the same, so that one changed long word doesn't turn many bits.
+   Fingerprints are cut into four blocks of 16 bits; of two that differ in at
+   most 15 bits, some block differs in at most three.  Items are
    indexed under all values that near to their blocks, so looking up the four
    blocks of a window finds every item within the radius.
 4. The weighted Jaccard similarity of the five-word shingles decides.
@@ -25,7 +26,7 @@ from featurelake.session import stage
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 2
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 
 #: Bits to flip in a block to reach every value within its radius.
@@ -55,14 +56,13 @@ def weighted_shingles(tokens: str) -> Column:
 
 
 def simhash(tokens: str) -> Column:
-    """64 bits, each the majority of that bit in the hashes of the words, weighted by their length."""
-    hashed = F.transform(tokens, lambda w: F.struct(F.xxhash64(w).alias("hash"), F.length(w).alias("weight")))
+    """64 bits, each the majority of that bit in the hashes of the words."""
+    hashed = F.transform(tokens, lambda w: F.xxhash64(w))
     return F.aggregate(
         F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
         lambda bits, k: bits.bitwiseOR(F.when(F.aggregate(
             hashed, F.lit(0),
-            lambda total, w: total + F.when(F.call_function("getbit", w["hash"], k) == 1, w["weight"])
-            .otherwise(-w["weight"])) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), k))
+            lambda total, h: total + F.when(F.call_function("getbit", h, k) == 1, 1).otherwise(-1)) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), k))
             .otherwise(F.lit(0).cast("long"))))
 
 

@@ -244,6 +244,15 @@ def test_benchmark_items_are_found_where_they_stand(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(clean), clean + 4]
 
 
+def test_items_with_changed_end_words_are_found(spark):
+    items = [prose(2_000 + k, 30) for k in range(80)]
+    # two of 26 shingles differ on either side, so the similarity is about 0.86
+    texts = [" ".join(["first", *item.split()[1:-1], "last"]) for item in items]
+    rows = decontaminate.find_benchmark_items(frame(spark, texts), frame(spark, items).withColumnRenamed("doc_id", "item_id"))
+    similar = {(r.doc_id, r.item_id): r.similarity for r in rows.collect()}
+    assert set(similar) == {(k, k) for k in range(80)} and min(similar.values()) >= 0.8
+
+
 def test_every_fingerprint_within_the_radius_shares_a_block_value():
     draw = random.Random(8)
     near = set(decontaminate.FLIPS)
