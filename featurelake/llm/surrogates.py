@@ -6,7 +6,10 @@ access tokens, and names after a form of address) are replaced, not masked:
 * keyed: a surrogate follows from a secret key and the entity, so it can't be
   traced back without the key;
 * consistent: one entity has the same surrogate wherever it stands, however
-  it is written (digits grouped otherwise, other letter case);
+  it is written (digits grouped otherwise, other letter case).  First and last
+  names have surrogates of their own, so "Mrs Anna Petrova" and "Mrs Petrova"
+  keep one last name, and a name found after a form of address is replaced
+  wherever else it stands in the document;
 * alike: kind, length of numbers, punctuation, letter case, script and the
   gender of first names stay;
 * distinct: no two entities share a surrogate, and no surrogate is an entity
@@ -50,25 +53,65 @@ ENTITY = re.compile(
     rf"|(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<name>[^\W\d_]+(?: [^\W\d_]+)?)(?!\w)")
 
 
-def find_entities(text: str | None) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, written form) of the entities of a whole text.
+#: A word that may be a name.
+WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 
-    Names must begin with capital letters; their kind carries script and gender, such as ``name:latin:f``.
+#: Start, end, kind and written form of a stretch of text with a surrogate of its own.
+Part = tuple[int, int, str, str]
+
+
+def find_entities(text: str | None) -> list[list[Part]]:
+    """The entities of a whole text in their order, each as its parts: first and last name, or a single one.
+
+    Names must begin with capital letters; their kind carries script and, for first names, gender, such as
+    ``name:latin:f`` and ``name:latin:last``.
     """
+    entities, names = [], {}
     for match in ENTITY.finditer(text or ""):
         kind = match.lastgroup
         start, end = match.span(kind)
-        found = match[kind]
-        if kind == "name":
-            parts = [part for part in found.split() if part[0].isupper()]
-            if not parts or not found[0].isupper():
-                continue
-            found = " ".join(parts[:1] if len(parts) < len(found.split()) else parts)
-            end = start + len(found)
-            script = "cyrillic" if "Ѐ" <= found[0] <= "ӿ" else "latin"
-            title = match[0].split()[0].rstrip(".")
-            kind = f"name:{script}:{TITLES[title]}"
-        yield start, end, kind, found
+        if kind != "name":
+            entities.append([(start, end, kind, match[kind])])
+            continue
+        words = match[kind].split(" ")
+        if not words[0][0].isupper():
+            continue
+        if not words[-1][0].isupper():
+            words.pop()
+        script = "cyrillic" if "Ѐ" <= words[0][0] <= "ӿ" else "latin"
+        gender = TITLES[match[0].split()[0].rstrip(".")]
+        # a single name is mostly a last name; with two, the first one shows the gender
+        parts = []
+        for word, role in zip(words, (gender, "last")[-len(words):]):
+            parts.append((start, start + len(word), f"name:{script}:{role}", word))
+            start += len(word) + 1
+            names.setdefault(word.casefold(), parts[-1][2])
+        entities.append(parts)
+    return sorted(entities + other_mentions(text, names, entities)) if names else entities
+
+
+def other_mentions(text: str, names: dict[str, str], entities: list[list[Part]]) -> list[list[Part]]:
+    """Where the names (with their kinds) stand outside the entities, without a form of address.
+
+    Initials are left out, since a single capital letter is mostly another word.
+    """
+    found: list[list[Part]] = []
+    taken = iter([*((parts[0][0], parts[-1][1]) for parts in entities), (len(text), len(text))])
+    start, end = next(taken)
+    for match in WORD.finditer(text):
+        while end <= match.start():
+            start, end = next(taken)
+        word = match[0]
+        kind = names.get(word.casefold())
+        if match.end() > start or not kind or len(word) == 1 or not word[0].isupper():
+            continue
+        part = (*match.span(), kind, word)
+        before = found[-1][-1] if found else None
+        if before and kind.endswith("last") and not before[2].endswith("last") and text[before[1]:match.start()] == " ":
+            found[-1].append(part)
+        else:
+            found.append([part])
+    return found
 
 
 def identity(kind: str, written: str) -> str:
@@ -86,12 +129,13 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
         return int.from_bytes(digest[:8]) % below
 
     if kind.startswith("name"):
-        _, script, gender = kind.split(":")
-        first = FIRST_NAMES[script, gender]
-        syllables = SYLLABLES[script]
-        last = "".join(syllables[number(f"last{k}", len(syllables))] for k in range(3 + attempt // 4))
-        # a single name is mostly a last name; with two, the first one shows the gender
-        return (f"{first[number('first', len(first))]} {last}" if " " in entity else last).casefold()
+        _, script, role = kind.split(":")
+        if role == "last":
+            syllables = SYLLABLES[script]
+            return "".join(syllables[number(f"last{k}", len(syllables))] for k in range(3 + attempt // 4))
+        first = FIRST_NAMES[script, role]
+        # double names when the single ones are taken
+        return "-".join(first[number(f"first{k}", len(first))] for k in range(1 + attempt // 2)).casefold()
     if kind == "ip":
         return ".".join(str(1 + number(f"part{k}", 254)) for k in range(4))
     if kind == "email":
@@ -154,7 +198,7 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         for batch in batches:
             rows = {(content, kind, identity(kind, found))
                     for content, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                    for _, _, kind, found in find_entities(text.as_py())}
+                    for parts in find_entities(text.as_py()) for _, _, kind, found in parts}
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else ([], [], []), (pa.int64(), pa.string(), pa.string()))],
                 ["content", "kind", "entity"])
@@ -174,13 +218,13 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
         done = []
         for text, rows in zip(texts, redrawn):
             attempts = {(r["kind"], r["entity"]): r["attempt"] for r in (rows if rows is not None else ())}
-            parts, last, count = [], 0, 0
-            for start, end, kind, written in find_entities(text):
+            entities, pieces, last = find_entities(text), [], 0
+            for start, end, kind, written in (part for parts in entities for part in parts):
                 entity = identity(kind, written)
                 surrogate = draw(secret, kind, entity, attempts.get((kind, entity), 0))
-                parts += [text[last:start], write_like(written, surrogate, kind)]
-                last, count = end, count + 1
-            done.append(("".join(parts) + text[last:] if count else text, count))
+                pieces += [text[last:start], write_like(written, surrogate, kind)]
+                last = end
+            done.append(("".join(pieces) + text[last:] if entities else text, len(entities)))
         return pd.DataFrame(done, columns=["text", "n_entities"])
 
     out = [c for c in docs.columns if c != "n_entities"]
