@@ -74,21 +74,16 @@ def weight_of(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + s["weight"])
 
 
-def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``content, doc_id, item_id, first_word, n_words, distance, similarity``: each item's best window per document.
-
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``content`` is the text's 64-bit hash, so that rows
-    without an id can be told apart.  Only documents that hold an item are listed.  Items of fewer than five words,
-    NULL and empty texts match nothing; repeated rows give one result.
-    """
-    items = stage(benchmark.select("item_id", words(F.col("text")).alias("words"))
-                  .filter(F.size("words") >= SHINGLE_WORDS)
+def _best_windows(docs: DataFrame, benchmark: DataFrame, threshold: float) -> DataFrame:
+    """``content, item, best``: the best window of each item's text in each text that holds it, both by 64-bit hash."""
+    content = F.xxhash64("text")
+    items = stage(benchmark.select(content.alias("item"), words(F.col("text")).alias("words"))
+                  .filter(F.size("words") >= SHINGLE_WORDS).distinct()
                   .withColumn("fingerprint", simhash("words")).withColumn("shingles", weighted_shingles("words")),
                   "benchmark-items")
     # written out, so that its measured size tells Spark whether it can be broadcast
     anchors = stage(items.select(F.posexplode(shingle_hashes("words")).alias("item_place", "shingle"),
                                  F.size("words").alias("n_words")).distinct(), "benchmark-shingles")
-    content = F.xxhash64("text")
     places = (docs.select(content.alias("content"), words(F.col("text")).alias("words"))
               .select("content", F.posexplode(shingle_hashes("words")).alias("place", "shingle"))
               .join(anchors, "shingle")
@@ -96,35 +91,49 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float
                       "n_words").distinct())
     spans = stage(places.groupBy("content").agg(F.collect_list(F.struct("first_word", "n_words")).alias("spans")),
                   "benchmark-windows")
-    windows = (docs.select("doc_id", "text", content.alias("content")).join(spans, "content")
-               .select("content", "doc_id", words(F.col("text")).alias("all"), F.explode("spans").alias("span"))
-               .select("content", "doc_id", "span.first_word",
+    windows = (docs.select("text", content.alias("content")).join(spans, "content")
+               .groupBy("content").agg(F.first("text").alias("text"), F.first("spans").alias("spans"))
+               .select("content", words(F.col("text")).alias("all"), F.explode("spans").alias("span"))
+               .select("content", "span.first_word",
                        F.slice("all", F.col("span.first_word") + 1, F.col("span.n_words")).alias("words")))
     marked = stage(windows.withColumn("fingerprint", simhash("words")), "window-fingerprints")
-    index = items.select("item_id", F.col("fingerprint").alias("item_fingerprint"), F.explode(F.array(*[
+    index = items.select("item", F.col("fingerprint").alias("item_fingerprint"), F.explode(F.array(*[
         F.struct(F.lit(k).alias("block"), block("fingerprint", k).alias("value")) for k in range(BLOCKS)])).alias("at")) \
-        .select("item_id", "item_fingerprint", "at.block",
+        .select("item", "item_fingerprint", "at.block",
                 F.explode(F.transform(F.array(*map(F.lit, FLIPS)), lambda f: f.bitwiseXOR(F.col("at.value")))).alias("value"))
-    lookups = marked.select("content", "doc_id", "first_word", "fingerprint", F.explode(F.array(*[
+    lookups = marked.select("content", "first_word", "fingerprint", F.explode(F.array(*[
         F.struct(F.lit(k).alias("block"), block("fingerprint", k).alias("value")) for k in range(BLOCKS)])).alias("at")) \
-        .select("content", "doc_id", "first_word", "fingerprint", "at.block", "at.value")
+        .select("content", "first_word", "fingerprint", "at.block", "at.value")
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     near = (lookups.join(index, ["block", "value"]).withColumn("distance", distance).filter(F.col("distance") <= RADIUS)
-            .select("content", "doc_id", "first_word", "fingerprint", "item_id", "distance").distinct())
+            .select("content", "first_word", "fingerprint", "item", "distance").distinct())
     common = F.array_intersect("window_shingles", "shingles")
     similarity = weight_of(common) / weight_of(F.array_union("window_shingles", "shingles"))
     return (near.join(marked.withColumn("window_shingles", weighted_shingles("words")).withColumn("n_words", F.size("words"))
-                      .drop("words"), ["content", "doc_id", "first_word", "fingerprint"])
-            .join(items.select("item_id", "shingles"), "item_id")
+                      .drop("words"), ["content", "first_word", "fingerprint"])
+            .join(items.select("item", "shingles"), "item")
             .withColumn("similarity", similarity).filter(F.col("similarity") >= threshold)
-            .groupBy("content", "doc_id", "item_id")
-            .agg(F.max(F.struct("similarity", -F.col("distance"), -F.col("first_word"), "n_words")).alias("best"))
+            .groupBy("content", "item")
+            .agg(F.max(F.struct("similarity", -F.col("distance"), -F.col("first_word"), "n_words")).alias("best")))
+
+
+def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``content, doc_id, item_id, first_word, n_words, distance, similarity``: each item's best window per document.
+
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``content`` is the text's 64-bit hash, so that rows
+    without an id can be told apart.  Only documents that hold an item are listed.  Items of fewer than five words,
+    NULL and empty texts match nothing; repeated rows give one result.
+    """
+    # written out, so that its measured size tells Spark whether it can be broadcast
+    found = stage(_best_windows(docs, benchmark, threshold), "benchmark-matches")
+    return (found.join(docs.select("doc_id", F.xxhash64("text").alias("content")), "content")
+            .join(benchmark.select("item_id", F.xxhash64("text").alias("item")), "item")
             .select("content", "doc_id", "item_id", (-F.col("best.col3")).alias("first_word"), "best.n_words",
-                    (-F.col("best.col2")).alias("distance"), "best.similarity"))
+                    (-F.col("best.col2")).alias("distance"), "best.similarity").distinct())
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the rows whose text holds a benchmark item."""
-    found = stage(find_benchmark_items(docs, benchmark, threshold).select("content").distinct(), "contaminated-texts")
+    found = stage(_best_windows(docs, benchmark, threshold).select("content").distinct(), "contaminated-texts")
     row = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("content"))
     return row.join(found, "content", "left_anti").select("row.*")
