@@ -2,7 +2,8 @@
 
 Files are cut into blocks that tasks read on their own.  A block knows where
 its separators are, but not where the document at its start began; a prefix
-scan over the blocks of a file carries that over from the blocks before.
+scan over the blocks of a file carries that over from the blocks before.  The
+scan sees one small row per block; the separators stay where they were read.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.llm.tokenizer import END_OF_DOCUMENT
+from featurelake.session import stage
 
 BLOCK_BYTES = 8 << 20
 
@@ -63,17 +65,20 @@ def document_lengths(spark: SparkSession, folder: str, separator: int = END_OF_D
     Documents are numbered from 0 in each file; the separator isn't counted, so two in a row enclose a document
     without tokens.  Ids after the last separator are a last document.  Empty files have no documents.
     """
-    blocks = scan_separators(spark, folder, separator, id_bytes, block_bytes)
+    blocks = stage(scan_separators(spark, folder, separator, id_bytes, block_bytes), "token-blocks")
     whole = Window.partitionBy("file")
     before = whole.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     # a file that doesn't end with a separator has one more document, which its last block closes
     open_end = ((F.col("block_end") == F.max("block_end").over(whole))
                 & (F.coalesce("known", F.lit(-1)) != F.col("block_end") - 1))
-    stitched = (blocks
-                .withColumn("known", F.when(F.size("ends") > 0, F.element_at("ends", -1)))
-                .withColumn("carried", F.coalesce(F.last("known", ignorenulls=True).over(before), F.lit(-1)))
-                .withColumn("earlier", F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)))
-                .withColumn("ends", F.when(open_end, F.concat("ends", F.array("block_end"))).otherwise(F.col("ends"))))
+    scanned = (blocks.select("file", "block_start", "block_end", F.size("ends").alias("n"),
+                             F.when(F.size("ends") > 0, F.element_at("ends", -1)).alias("known"))
+               .select("file", "block_start", open_end.alias("open_end"),
+                       F.coalesce(F.last("known", ignorenulls=True).over(before), F.lit(-1)).alias("carried"),
+                       F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier")))
+    # written out, so that its measured size tells Spark to move this side of the join and not the separators
+    stitched = (blocks.join(stage(scanned, "block-offsets"), ["file", "block_start"])
+                .withColumn("ends", F.when(F.col("open_end"), F.concat("ends", F.array("block_end"))).otherwise(F.col("ends"))))
     starts = F.concat(F.array("carried"), "ends")
     return (stitched.select("file", "earlier", F.posexplode(F.arrays_zip(
         F.slice(starts, F.lit(1), F.size("ends")).alias("previous"), F.col("ends").alias("end"))).alias("k", "span"))
