@@ -1,11 +1,12 @@
-"""The operators of this package as jobs over the tables ``documents``, ``benchmark`` and ``labels``."""
+"""The operators of this package as jobs over the tables ``documents``, ``benchmark``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import compression, decontaminate, jaccard, mixing, packing, quality, repeats, shards, surrogates
+from featurelake.llm import (compression, decontaminate, jaccard, mixing, neighbours, packing, quality, repeats, shards,
+                             surrogates, vector_codes)
 from featurelake.llm.tokenizer import Tokenizer
 from featurelake.tables import read_table
 
@@ -70,3 +71,13 @@ def balanced_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_bytes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the 400-byte strings that occur twice in the corpus."""
     return repeats.repeat_report(read_table(spark, tables_dir, "documents"))
+
+
+def vector_code_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with the error of its code."""
+    return vector_codes.code_report(read_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_neighbour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
