@@ -89,7 +89,7 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, row_tokens: int = ROW_
     """
     if not 0 < row_tokens <= 65_536:
         raise ValueError("row_tokens must be from 1 to 65536, to fit 16-bit positions")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer.ranks)
     names = [field.split()[0] for field in SCHEMA.split(", ")]
     steps = np.arange(row_tokens, dtype="<u2")
 
@@ -111,10 +111,10 @@ def pack_documents(docs: DataFrame, tokenizer: Tokenizer, row_tokens: int = ROW_
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, held = [], 0
+        encode, pieces, held = Tokenizer(shared.value).encode, [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(shared.value.encode(text.as_py()) + [separator], dtype="<u2")
+                ids = np.array(encode(text.as_py()) + [separator], dtype="<u2")
                 pieces += [(doc_id, k, ids[k:k + row_tokens]) for k in range(0, len(ids), row_tokens)]
                 held += len(ids)
                 if held >= block_tokens:

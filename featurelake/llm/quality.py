@@ -164,11 +164,11 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
 
     An existing column ``score_col`` is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.slope, model.offset))
 
     @F.pandas_udf("double")
     def score(texts):
-        present = np.zeros(BUCKETS, dtype=bool)
-        return texts.map(lambda text: shared.value.score(indicators(text, present)))
+        model, present = QualityModel(*shared.value), np.zeros(BUCKETS, dtype=bool)
+        return texts.map(lambda text: model.score(indicators(text, present)))
 
     return docs.withColumn(score_col, score(F.col(text_col)))

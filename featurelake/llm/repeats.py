@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featurelake.llm.texts import one_text_each, whole_groups
+from featurelake.llm.texts import one_text_each, sift, whole_groups
 from featurelake.llm.words import mix64, utf8
 from featurelake.session import stage
 
@@ -266,11 +266,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` for every row of ``docs`` (doc_id, text)."""
-    text = F.coalesce("text", F.lit(""))
-    changed = remove_repeats(docs).select("content", "n_removed", "n_spans", F.sha2("kept", 256).alias("new_sha256"))
-    return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("sha256"),
-                        F.xxhash64("text").alias("content"))
-            .join(changed, "content", "left")
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, text`` for every row of ``docs`` (doc_id, text).
+
+    ``text`` is what is left of the text.  Where the removal cuts through a character, U+FFFD stands for its remains;
+    the checksum is over the exact bytes.
+    """
+    changed = stage(remove_repeats(docs), "texts-without-repeats")
+    before = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", before.alias("text"), F.octet_length(before).cast("long").alias("n_bytes"),
+                       F.sha2(before, 256).alias("sha256"), F.xxhash64("text").alias("content"))
+    # only texts that may have changed travel to the join
+    unchanged, others = sift(rows, changed)
+    after = changed.select("content", "n_removed", "n_spans", F.make_valid_utf8(F.col("kept").cast("string")).alias("rest"),
+                           F.sha2("kept", 256).alias("new_sha256"))
+    return (others.join(after, "content", "left").unionByName(unchanged, allowMissingColumns=True)
             .select("doc_id", "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-                    F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("new_sha256", "sha256").alias("kept_sha256")))
+                    F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
+                    F.coalesce("new_sha256", "sha256").alias("kept_sha256"), F.coalesce("rest", "text").alias("text")))

@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 MARKS = 1 << 20
 
 
+def sift(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``content`` (hash) is surely not in ``wanted``, and all others.
+
+    A few bits of the hashes decide.  That table of marks has at most ``MARKS`` rows, so it can always be broadcast; with
+    many more texts wanted than marks, no row is surely absent.
+    """
+    marks = F.broadcast(wanted.select(F.pmod("content", F.lit(MARKS)).alias("mark")).distinct())
+    marked = rows.withColumn("mark", F.pmod("content", F.lit(MARKS)))
+    return (marked.join(marks, "mark", "left_anti").drop("mark"), marked.join(marks, "mark", "left_semi").drop("mark"))
+
+
 def one_text_each(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """``content, text`` once for each ``content`` (hash) of ``wanted`` found in ``texts`` (content, text).
 
-    Before the join that shuffles texts, most of the unwanted ones are sifted out by a few bits of their hash.  That
-    table of marks has at most ``MARKS`` rows, so it can always be broadcast; with many more texts wanted than marks
-    it lets all of them pass.
+    Most of the unwanted texts are sifted out before the join that shuffles texts.
     """
-    mark = F.pmod("content", F.lit(MARKS)).alias("mark")
-    marks = wanted.select(mark).distinct()
-    sifted = (texts.select("content", "text", mark).join(F.broadcast(marks), "mark", "left_semi")
-              .select("content", "text").mapInArrow(_first_copies, "content long, text string"))
+    sifted = sift(texts.select("content", "text"), wanted)[1].mapInArrow(_first_copies, "content long, text string")
     return (sifted.join(wanted.select("content").distinct(), "content", "left_semi")
             .groupBy("content").agg(F.first("text").alias("text")))
 

@@ -53,6 +53,16 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch, max_pieces):
     assert repeats.repeat_report(docs.limit(0)).count() == 0
 
 
+def test_report_returns_what_is_left_of_each_text(spark):
+    passage = letters(41, 600)
+    texts = [None, "short", "before " + passage, passage + " behind", "é" + letters(42, 400), letters(43, 500) + "é",
+             letters(43, 500) + "è"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r.text for r in repeats.repeat_report(docs).collect()}
+    # the last two share the first byte of their last letter as well
+    assert [rows[k] for k in range(len(texts))] == ["", "short", "before ", " behind", texts[4], "\ufffd", "\ufffd"]
+
+
 @pytest.mark.parametrize("max_pieces", [repeats.MAX_PIECES, 0])
 def test_repeats_at_a_short_distance_inside_one_text(spark, monkeypatch, max_pieces):
     monkeypatch.setattr(repeats, "MAX_PIECES", max_pieces)
