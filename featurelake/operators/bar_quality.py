@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.functions.parsing import compose_utc_timestamp, parse_decimal, parse_long
+from featurelake.functions.parsing import compose_utc_timestamp, parse_decimal, parse_long, utc_day
+from featurelake.operators.delivery_table import DeliveryTable
 from featurelake.operators.features import COUNT_COLUMNS, PRICE_COLUMNS, parse_bar_fields
 
 # Reasons a bar line is bad, in report order.
@@ -49,6 +47,9 @@ CURRENT_BAR_COLUMNS = [
     "isin", "gmt_datetime", "marketsegment", "securitytype", *PRICE_COLUMNS, *COUNT_COLUMNS,
     "received_at", "file_path", "line_no",
 ]
+CURRENT_BAR_SCHEMA = ("isin string, gmt_datetime timestamp, marketsegment string, securitytype string, startprice double, "
+                      "maxprice double, minprice double, endprice double, numberofcontracts bigint, numberoftrades bigint, "
+                      "received_at timestamp, file_path string, line_no int")
 
 
 def current_bars(rows: DataFrame, tz: str | None = "UTC") -> DataFrame:
@@ -69,25 +70,12 @@ def current_bars(rows: DataFrame, tz: str | None = "UTC") -> DataFrame:
     return best.select("isin", "gmt_datetime", *[F.col(f"w.{c}").alias(c) for c in payload]).select(*CURRENT_BAR_COLUMNS)
 
 
-def merge_into_current(current: DataFrame | None, batch: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Merge a batch of raw bars into a current-bars table (insert new keys, replace beaten rows)."""
-    incoming = current_bars(batch, tz)
-    if current is None:
-        return incoming
-    return current_bars(current.select(*CURRENT_BAR_COLUMNS).unionByName(incoming), tz=None)
-
+def current_bar_table(spark: SparkSession, path: str) -> DeliveryTable:
+    """The current-bars table at ``path``."""
+    return DeliveryTable(spark, path, CURRENT_BAR_SCHEMA, ("isin", "gmt_datetime"), ("received_at", "file_path", "line_no"))
 
-def merge_batches(spark: SparkSession, table_root: str, batches: Sequence[DataFrame], tz: str = "UTC") -> str:
-    """Merge batches in order into a versioned current table; returns the last version's path.
 
-    Each merge writes a new version folder below ``table_root`` and reads the
-    previous one, so a reader never sees a half-written table.
-    """
-    current = None
-    path = None
-    for i, batch in enumerate(batches):
-        merged = merge_into_current(current, batch, tz)
-        path = os.path.join(table_root, f"version={i + 1:06d}")
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    return path
+def merge_deliveries(table: DeliveryTable, bars: DataFrame, tz: str = "UTC") -> None:
+    """Merge raw bars into a current-bars table, one delivery day (UTC) after another."""
+    parsed = parse_bar_fields(bars, tz).where(F.col("isin").isNotNull() & F.col("gmt_datetime").isNotNull())
+    table.merge(parsed.select(*CURRENT_BAR_COLUMNS), utc_day("received_at").cast("string"))

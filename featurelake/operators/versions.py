@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelake.functions.parsing import utc_month
+from featurelake.operators.delivery_table import DeliveryTable
 from featurelake.operators.features import COUNT_COLUMNS, PRICE_COLUMNS, parse_bar_fields
-from featurelake.session import stage
 
 BAR_KEY = ["isin", "gmt_datetime"]
 VERSION_VALUES = ["marketsegment", "securitytype", *PRICE_COLUMNS, *COUNT_COLUMNS]
-HISTORY_SCHEMA = ("isin string, gmt_datetime timestamp, version bigint, marketsegment string, securitytype string, "
-                  "startprice double, maxprice double, minprice double, endprice double, numberofcontracts bigint, "
-                  "numberoftrades bigint, valid_from timestamp, valid_to timestamp")
+STATE_SCHEMA = ("isin string, gmt_datetime timestamp, valid_from timestamp, marketsegment string, securitytype string, "
+                "startprice double, maxprice double, minprice double, endprice double, numberofcontracts bigint, "
+                "numberoftrades bigint")
 
 
 def delivered_states(bars: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -40,28 +38,19 @@ def version_spans(states: DataFrame) -> DataFrame:
                          "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
 
 
+def history_table(spark: SparkSession, path: str) -> DeliveryTable:
+    """The states behind the history table at ``path``."""
+    return DeliveryTable(spark, path, STATE_SCHEMA, (*BAR_KEY, "valid_from"))
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table at ``path``, empty when there is none yet."""
-    try:
-        return spark.read.schema(f"{HISTORY_SCHEMA}, month date").parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], f"{HISTORY_SCHEMA}, month date")
+    return version_spans(history_table(spark, path).read())
 
 
 def merge_into_history(spark: SparkSession, path: str, deliveries: DataFrame) -> None:
-    """Merge raw bars of one or more whole deliveries into the history table at ``path``.
+    """Merge raw bars of one or more whole deliveries into the history table at ``path``, one after another.
 
-    Only the months of bars that were delivered are rewritten.  A version's start stands for the deliveries that left
-    it unchanged, so merging a delivery again changes nothing.
+    Only the states that a delivery brings are stored; to merge one again changes nothing.
     """
-    states = stage(delivered_states(deliveries).withColumn("month", utc_month("gmt_datetime")), "delivered-states")
-    touched = read_history(spark, path).join(states.select("month").distinct(), "month", "left_semi")
-    # a delivery that is merged again meets versions with its own start time: they hold the same values
-    known = touched.select(*BAR_KEY, "valid_from", *VERSION_VALUES)
-    merged = version_spans(known.unionByName(states.drop("month")).dropDuplicates([*BAR_KEY, "valid_from"]))
-    # written out before the months that it was read from are replaced
-    merged = stage(merged.withColumn("month", utc_month("gmt_datetime")), "merged-history")
-    merged.hint("rebalance", "month").write.partitionBy("month").option("partitionOverwriteMode", "dynamic").mode(
-        "overwrite").parquet(path)
+    history_table(spark, path).merge(delivered_states(deliveries), F.unix_micros("valid_from").cast("string"))

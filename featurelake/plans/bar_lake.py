@@ -11,11 +11,11 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featurelake.models.least_squares import product_sums
 from featurelake.models.registry import register_model, save_model
 from featurelake.models.training import columns_to_vector_stage, fit_pipeline, linear_regressor
 from featurelake.operators.features import BAR_COLUMNS, FEATURE_COLUMNS, bar_features
@@ -141,24 +141,18 @@ ELASTIC_NETS = (0.0, 0.5, 1.0)
 
 def linear_model_selection(spark: SparkSession, src: str, lake: str, seed: int = 42,
                            database: str = "bar_lake") -> DataFrame:
-    """Fit nine linear variants at once on train and keep the one with the least validation RMSE."""
+    """Fit nine linear variants on train and keep the one with the least validation RMSE.
+
+    All fits and errors come from one set of sums per split.
+    """
     table = bar_training_sets(spark, src, lake, seed, database)
-    train, validation = _split(table, "train"), _split(table, "validation")
-    prep = columns_to_vector_stage(FEATURE_COLUMNS[1:])
-    prepped_train = prep.transform(train).cache()
-    prepped_validation = prep.transform(validation)
-    est = linear_regressor("next_pct_change", max_iter=100)
-    grid = [{est.regParam: r, est.elasticNetParam: e} for r in REG_PARAMS for e in ELASTIC_NETS]
-    evaluator = RegressionEvaluator(labelCol="next_pct_change", predictionCol="prediction", metricName="rmse")
-    models = dict(est.fitMultiple(prepped_train, grid))
-    prepped_train.unpersist()
-    results = []
-    for i in range(len(grid)):
-        rmse = evaluator.evaluate(models[i].transform(prepped_validation))
-        results.append((i + 1, grid[i][est.regParam], grid[i][est.elasticNetParam], float(rmse)))
-    best = min(results, key=lambda r: (r[3], r[0]))[0]
-    save_model(PipelineModel(stages=[prep, models[best - 1]]), lake, "bar-linear-selected")
-    rows = [(v, r, e, m, v == best) for v, r, e, m in results]
+    sums = product_sums(table, FEATURE_COLUMNS[1:], "next_pct_change", ["split"])
+    train, validation = sums["train",], sums["validation",]
+    fits = [(r, e, train.fit(r, e)) for r in REG_PARAMS for e in ELASTIC_NETS]
+    errors = [validation.rmse(weights) for _, _, weights in fits]
+    best = errors.index(min(errors))
+    save_model(PipelineModel(stages=[train.formula(fits[best][2])]), lake, "bar-linear-selected")
+    rows = [(k + 1, r, e, errors[k], k == best) for k, (r, e, _) in enumerate(fits)]
     return spark.createDataFrame(rows, "variant int, reg_param double, elastic_net double, validation_rmse double, "
                                        "chosen boolean")
 

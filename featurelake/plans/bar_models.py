@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import add
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.functions.parsing import utc_month
+from featurelake.models.codes import CategoryCodes
+from featurelake.models.least_squares import product_sums
 from featurelake.models.registry import load_model, register_model, save_model
 from featurelake.models.training import columns_to_vector_stage, fit_pipeline, linear_regressor
 from featurelake.operators.bar_quality import current_bars
 from featurelake.operators.drift import monthly_drift
 from featurelake.operators.features import (CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, PRICE_COLUMNS,
-                                            category_codebook, encode_categories, next_value_label, relative_range)
+                                            bar_features, category_codebook, encode_categories, next_value_label,
+                                            parse_bar_fields, relative_range)
 from featurelake.operators.versions import merge_into_history, read_history
 from featurelake.session import scratch_path, stage
 from featurelake.tables import read_table
@@ -24,10 +28,10 @@ LABEL, *FEATURES = FEATURE_COLUMNS
 
 
 def bar_version_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Merge all deliveries into the bar history table, and return it."""
+    """Merge every delivery into the bar history table, and return it."""
     path = table_path or scratch_path(spark, "bar-history")
     merge_into_history(spark, path, read_table(spark, tables_dir, "bars"))
-    return read_history(spark, path).drop("month")
+    return read_history(spark, path)
 
 
 def bar_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,39 +80,31 @@ def next_bar_forecast_job(spark: SparkSession, tables_dir: str, root: str | None
     return next_bar_forecast(read_table(spark, tables_dir, "bars"), root or scratch_path(spark, "next-bar-forecast"))
 
 
-def _rmse() -> Column:
-    return F.sqrt(F.avg(F.pow(F.col(LABEL) - F.col("prediction"), 2)))
-
-
-def monthly_retraining(bars: DataFrame, root: str, name: str = "next-bar-monthly", parallel: int = 4) -> DataFrame:
+def monthly_retraining(bars: DataFrame, root: str, name: str = "next-bar-monthly") -> DataFrame:
     """Replay monthly retraining: learn from the past, test on the new month, promote only a better model.
 
-    A month's model learns from bars that were followed by another before the month began.  Models are fitted a few
-    at a time; then the months pass in order, and each promoted model takes over ``name`` in the model table.
+    A month's model learns from bars that were followed by another before the month began.  All fits and errors come
+    from monthly sums, so the bars are read a fixed number of times, however many months there are.  Each promoted
+    model takes over ``name`` in the model table.
     """
     spark = bars.sparkSession
     rows = stage(linked_bar_features(bars).dropna(subset=FEATURE_COLUMNS).withColumns(
         {"month": utc_month("gmt_datetime"), "known_in": utc_month("next_gmt_datetime")}), "monthly-features")
-    # one row per calendar month
-    first_known = rows.agg(F.min("known_in")).first()[0]
-    months = [r["month"] for r in rows.select("month").distinct().orderBy("month").collect() if r["month"] > first_known]
-
-    def fit(month):
-        past = rows.where(F.col("known_in") < F.lit(month))
-        model = _fit(past)
-        return model, model.transform(past).agg(F.count("*").alias("rows"), _rmse().alias("rmse")).first()
-
+    sums = product_sums(rows, FEATURES, LABEL, ["month", "known_in"])
     report, current = [], None
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for month, (model, past) in zip(months, pool.map(fit, months)):
-            test = rows.where(F.col("month") == F.lit(month))
-            new = model.transform(test).agg(F.count("*").alias("rows"), _rmse().alias("rmse")).first()
-            old_rmse = current.transform(test).agg(_rmse()).first()[0] if current else None
-            promoted = old_rmse is None or new["rmse"] < old_rmse
-            if promoted:
-                current = model
-                register_model(spark, os.path.join(root, "model_table"), name, save_model(model, root, name))
-            report.append((month, past["rows"], new["rows"], past["rmse"], new["rmse"], old_rmse, promoted))
+    for month in sorted({own for own, _ in sums}):
+        past = [s for (_, known), s in sums.items() if known < month]
+        if not past:
+            continue
+        train, test = reduce(add, past), reduce(add, [s for (own, _), s in sums.items() if own == month])
+        new = train.fit()
+        new_rmse, old_rmse = test.rmse(new), None if current is None else test.rmse(current)
+        promoted = old_rmse is None or new_rmse < old_rmse
+        if promoted:
+            current = new
+            model = PipelineModel(stages=[train.formula(new)])
+            register_model(spark, os.path.join(root, "model_table"), name, save_model(model, root, name))
+        report.append((month, train.rows, test.rows, train.rmse(new), new_rmse, old_rmse, promoted))
     return spark.createDataFrame(report, "month date, train_rows bigint, test_rows bigint, train_rmse double, "
                                          "new_rmse double, current_rmse double, promoted boolean")
 
@@ -116,3 +112,30 @@ def monthly_retraining(bars: DataFrame, root: str, name: str = "next-bar-monthly
 def monthly_retraining_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """One row per month with the errors of the new and the current model, and whether the new one was promoted."""
     return monthly_retraining(read_table(spark, tables_dir, "bars"), root or scratch_path(spark, "monthly-retraining"))
+
+
+def delivery_scoring(bars: DataFrame, root: str, train_days: int = 90, name: str = "next-bar-raw") -> DataFrame:
+    """Train on the bars of the first ``train_days`` days, and score all later ones as they were delivered.
+
+    The registered model holds the category codes it was trained with, so raw bars are all it needs, and a bar's
+    forecast doesn't depend on what else is scored.  It is NULL where a feature is, or when no bar could train.
+    """
+    spark = bars.sparkSession
+    start = F.lit(bars.agg(F.min("received_at")).first()[0]).cast("timestamp") + F.make_dt_interval(F.lit(train_days))
+    early = bars.where(F.col("received_at") < start)
+    train = stage(bar_features(early).dropna(subset=FEATURE_COLUMNS), "early-features")
+    sums = product_sums(train, FEATURES, LABEL, []).get(())
+    # without a row to train on, the constant NULL takes the formula's place
+    formula = [sums.formula(sums.fit(), "forecast")] if sums else []
+    model = PipelineModel(stages=[CategoryCodes.learned(early, CATEGORY_COLUMNS), *formula])
+    table = os.path.join(root, "model_table")
+    register_model(spark, table, name, save_model(model, root, name))
+    later = relative_range(parse_bar_fields(bars.where(F.col("received_at") >= start)))
+    scored = load_model(spark, table, name).transform(later)
+    forecast = F.col("forecast") if formula else F.lit(None).cast("double").alias("forecast")
+    return scored.select("file_path", "line_no", "pct_change", *[f"{c}_category" for c in CATEGORY_COLUMNS], forecast)
+
+
+def delivery_scoring_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Forecasts for the bars of all deliveries after the first 90 days."""
+    return delivery_scoring(read_table(spark, tables_dir, "bars"), root or scratch_path(spark, "delivery-scoring"))

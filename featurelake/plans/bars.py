@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featurelake.functions.parsing import utc_day
-from featurelake.operators.bar_quality import bar_quality_report, current_bars
+from featurelake.operators.bar_quality import bar_quality_report, current_bar_table, current_bars, merge_deliveries
 from featurelake.operators.features import (bar_features, category_codebook, next_value_label, parse_bar_fields,
                                             relative_range)
+from featurelake.operators.label_revisions import merge_and_report
 from featurelake.operators.metrics import exact_median
 from featurelake.operators.ranking import preview
 from featurelake.operators.splits import split_weighted
@@ -43,9 +44,16 @@ def bar_quality_job(spark: SparkSession, tables_dir: str, quarantine_path: str |
     return bar_quality_report(bars, path)
 
 
-def bar_current_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-bars table after merging every delivery: one row per (isin, bar time)."""
-    return current_bars(read_table(spark, tables_dir, "bars"))
+def bar_current_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge every delivery into the current-bars table, and return it: one row per (isin, bar time)."""
+    table = current_bar_table(spark, table_path or scratch_path(spark, "current-bars"))
+    merge_deliveries(table, read_table(spark, tables_dir, "bars"))
+    return table.read()
+
+
+def label_revision_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every delivery day, and report the bars and next-bar labels that each one added or changed."""
+    return merge_and_report(spark, root or scratch_path(spark, "labelled-bars"), read_table(spark, tables_dir, "bars"))
 
 
 def bar_preview(bars: DataFrame, n: int = 20, offset: int = 0) -> DataFrame:

@@ -97,7 +97,7 @@ def test_window_plan_has_one_big_exchange(spark, sf001):
 
 
 def test_current_bars_merge_by_day_equals_one_batch(spark, tmp_dir):
-    from featurelake.operators.bar_quality import current_bars, merge_batches
+    from featurelake.operators.bar_quality import current_bar_table, current_bars, merge_deliveries
 
     rows = [
         ("d1/a.csv", 2, "S", "I1", "FUT", "1", "2", "1", "1.5", "1", "1", "2020-01-01", "08:00", "2020-01-01 20:00:00"),
@@ -110,8 +110,10 @@ def test_current_bars_merge_by_day_equals_one_batch(spark, tmp_dir):
     schema = ", ".join(f"{c} {'int' if c == 'line_no' else 'string'}" for c in COLS) + ", received_at string"
     df = spark.createDataFrame(rows, schema).withColumn("received_at", F.to_timestamp("received_at"))
     days = [df.where(F.col("file_path").startswith(d)) for d in ("d1", "d2", "d3")]
-    path = merge_batches(spark, tmp_dir + "/current", days + [days[1]])
-    merged = sorted(map(tuple, spark.read.parquet(path).collect()))
+    table = current_bar_table(spark, tmp_dir + "/current")
+    for day in days + [days[1]]:
+        merge_deliveries(table, day)
+    merged = sorted(map(tuple, table.read().collect()))
     assert merged == sorted(map(tuple, current_bars(df).collect()))
     closes = {(r[0], r[1].strftime("%H:%M")): r[7] for r in merged}
     assert closes == {("I1", "08:00"): 1.7, ("I1", "08:01"): 1.6, ("I2", "08:00"): 3.5}
