@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.functions.labels import ceil_predictions
-from featurelake.operators.ranking import running_total
+from featurelake.operators.ranking import running_total, running_totals
+from featurelake.session import stage
 
 ALL = "all"
 
@@ -121,3 +122,28 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, classes: Sequen
 
 def _name(c) -> str:
     return str(int(c)) if isinstance(c, float) and float(c).is_integer() else str(c)
+
+
+def threshold_curve(scored: DataFrame, min_recall: float = 0.95) -> DataFrame:
+    """Precision and recall at every distinct training score, taken as the least score that is predicted 1.
+
+    ``scored`` has ``score``, ``label`` (0 or 1) and ``train`` (false: a test row, which never influences a choice).
+    ``chosen`` marks the threshold of greatest precision among those with a recall of ``min_recall`` or more; the greater
+    one in a tie.  ``position`` counts from the greatest threshold.
+    """
+    def hits(train: bool, label: int) -> Column:
+        return F.count_if((F.col("train") == F.lit(train)) & (F.col("label") == label))
+
+    counts = scored.groupBy("score").agg(hits(True, 1).alias("tp"), hits(True, 0).alias("fp"), hits(False, 1).alias("test_tp"),
+                                         hits(False, 0).alias("test_fp"), F.max(F.col("train").cast("long")).alias("place"))
+    summed = stage(running_totals(counts, ["tp", "fp", "test_tp", "test_fp", "place"], -F.col("score")), "threshold-totals")
+    positives, test_positives = summed.agg(F.sum("tp"), F.sum("test_tp")).first()
+    tp, fp, test_tp, test_fp = (F.col(f"{c}_so_far") for c in ("tp", "fp", "test_tp", "test_fp"))
+    curve = summed.where("place = 1").select(
+        F.col("place_so_far").alias("position"), F.col("score").alias("threshold"), tp.alias("true_positives"),
+        fp.alias("false_positives"), (F.lit(positives) - tp).alias("false_negatives"),
+        F.try_divide(tp, tp + fp).alias("precision"), F.try_divide(tp, F.lit(positives)).alias("recall"),
+        F.try_divide(test_tp, test_tp + test_fp).alias("test_precision"),
+        F.try_divide(test_tp, F.lit(test_positives)).alias("test_recall"))
+    best = curve.where(F.col("recall") >= min_recall).orderBy(F.desc("precision"), "position").select("position").first()
+    return curve.withColumn("chosen", F.col("position") == F.lit(best[0] if best else -1))

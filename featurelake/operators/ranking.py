@@ -73,6 +73,17 @@ def running_total(df: DataFrame, amount: str, key: Column, group_cols: Sequence[
     return summed.select(*df.columns, (F.col("_before") + F.col("_sum")).alias(out), total)
 
 
+def running_totals(df: DataFrame, amounts: Sequence[str], key: Column) -> DataFrame:
+    """Add ``<amount>_so_far`` for each of ``amounts``: its sum up to and with each row by ``key``, which must be unique."""
+    placed = _sorted_parts(df, key, [])
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    parts = placed.groupBy("_part").agg(*[F.sum(a).alias(a) for a in amounts]).select(
+        "_part", *[F.coalesce(F.sum(a).over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts])
+    within = Window.partitionBy("_part").orderBy("_at")
+    return placed.join(parts, "_part").select(
+        *df.columns, *[(F.col(f"_{a}") + F.sum(a).over(within)).alias(f"{a}_so_far") for a in amounts])
+
+
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20, offset: int = 0,
             position_col: str = "position") -> DataFrame:
     """Rows ``offset + 1`` to ``offset + n`` in ``order`` (which should be total), with their 1-based position.

@@ -10,13 +10,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.functions.parsing import utc_month
+from featurelake.functions.parsing import utc_day, utc_month
 from featurelake.models.codes import CategoryCodes
 from featurelake.models.least_squares import product_sums
 from featurelake.models.registry import load_model, register_model, save_model
 from featurelake.models.training import columns_to_vector_stage, fit_pipeline, linear_regressor
 from featurelake.operators.bar_quality import current_bars
 from featurelake.operators.drift import monthly_drift
+from featurelake.operators.error_trend import add_dates, error_trend, summary_table
 from featurelake.operators.features import (CATEGORY_COLUMNS, COUNT_COLUMNS, FEATURE_COLUMNS, PRICE_COLUMNS,
                                             bar_features, category_codebook, encode_categories, next_value_label,
                                             parse_bar_fields, relative_range)
@@ -41,14 +42,18 @@ def bar_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ["pct_change", *PRICE_COLUMNS, *COUNT_COLUMNS])
 
 
+def with_next_bar(current: DataFrame) -> DataFrame:
+    """Current bars with their range, and the time and range (the label) of the instrument's next bar."""
+    own = relative_range(current).withColumn("_bar", F.struct("gmt_datetime", "pct_change"))
+    linked = next_value_label(own, "_bar", "isin", "gmt_datetime", ["file_path", "line_no"], "_next")
+    return linked.select("*", F.col("_next.gmt_datetime").alias("next_gmt_datetime"), F.col("_next.pct_change").alias(LABEL))
+
+
 def linked_bar_features(bars: DataFrame) -> DataFrame:
     """Label and features of each current bar, with the time of the instrument's next bar (NULL for its latest)."""
     current = stage(current_bars(bars), "current-bars")
-    own = relative_range(current).withColumn("_bar", F.struct("gmt_datetime", "pct_change"))
-    linked = next_value_label(own, "_bar", "isin", "gmt_datetime", ["file_path", "line_no"], "_next")
     book = stage(category_codebook(current), "category-codebook")
-    coded = encode_categories(linked.select("*", F.col("_next.gmt_datetime").alias("next_gmt_datetime"),
-                                            F.col("_next.pct_change").alias(LABEL)), CATEGORY_COLUMNS, book)
+    coded = encode_categories(with_next_bar(current), CATEGORY_COLUMNS, book)
     return stage(coded.select("isin", "gmt_datetime", "next_gmt_datetime", *FEATURE_COLUMNS), "linked-features")
 
 
@@ -139,3 +144,15 @@ def delivery_scoring(bars: DataFrame, root: str, train_days: int = 90, name: str
 def delivery_scoring_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Forecasts for the bars of all deliveries after the first 90 days."""
     return delivery_scoring(read_table(spark, tables_dir, "bars"), root or scratch_path(spark, "delivery-scoring"))
+
+
+def forecast_error_job(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Daily error of forecasting that a bar's range stays as it is: the baseline that a regressor must beat.
+
+    An error belongs to the date of the next bar, when it becomes known.
+    """
+    bars = with_next_bar(stage(current_bars(read_table(spark, tables_dir, "bars")), "current-bars"))
+    error = F.try_divide(F.abs(F.col(LABEL) - F.col("pct_change")), F.col(LABEL))
+    table = summary_table(spark, table_path or scratch_path(spark, "forecast-errors"))
+    add_dates(table, bars.select(utc_day("next_gmt_datetime").alias("date"), error.alias("error")))
+    return error_trend(table)

@@ -9,7 +9,9 @@ report on predictions.
 from __future__ import annotations
 
 import os
+
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ from featurelake.models.registry import save_model
 from featurelake.models.training import array_to_vector_stage, fit_pipeline, spread
 from featurelake.models.tuning import random_search
 from featurelake.operators.conv import conv_features, score_with_function
-from featurelake.operators.metrics import accuracy, confusion_matrix
+from featurelake.operators.metrics import accuracy, confusion_matrix, threshold_curve
 from featurelake.operators.splits import assign_chunks, split_holdout
 from featurelake.session import scratch_path
 from featurelake.tables import read_table
@@ -309,3 +311,17 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
                              "status", "objective", "model_path", "is_best")
     table.coalesce(1).write.mode("overwrite").parquet(os.path.join(root, "trials"))
     return spark.read.parquet(os.path.join(root, "trials"))
+
+
+@F.pandas_udf("long")
+def left_half_sum(images: pd.Series) -> pd.Series:
+    """Sum of the pixel values in columns 0 to 13 of 28 x 28 images."""
+    return images.map(lambda image: int(np.frombuffer(image, dtype=np.uint8).reshape(28, 28)[:, :14].sum()))
+
+
+def detector_threshold_job(spark: SparkSession, tables_dir: str, min_recall: float = 0.95) -> DataFrame:
+    """The threshold of the digit-0 detector for a wanted recall, by a stand-in score: the darker the left half, the higher."""
+    score = 1 - left_half_sum("image_raw") / F.lit(99_960)
+    scored = valid_digits(spark, tables_dir).select(
+        score.alias("score"), (F.col("label") == 0).cast("int").alias("label"), (F.col("subset") == "train").alias("train"))
+    return threshold_curve(scored, min_recall)

@@ -42,10 +42,17 @@ def _parsed_replies(replies: DataFrame) -> DataFrame:
     multi = F.from_json(F.when(ctype == "application/json;probs", F.col("body")), MULTICLASS_SHAPE)
     ok = (((ctype == "application/json") & shape.startswith("OBJECT") & binary["predictions"].isNotNull())
           | ((ctype == "application/json;probs") & shape.startswith("ARRAY") & multi.isNotNull()))
-    # a value of another type parses to NULL
-    complete = (F.coalesce(F.forall(binary["predictions"], lambda p: p["score"].isNotNull()
-                                    & p["predicted_label"].isNotNull()), F.lit(True))
-                & F.coalesce(F.forall(multi, lambda row: F.forall(row, lambda p: p.isNotNull())), F.lit(True)))
+    # a value of another type parses to NULL as a number, but not as text
+    binary_text, multi_text = (F.from_json("body", shape.replace("double", "string")) for shape in (BINARY_SHAPE, MULTICLASS_SHAPE))
+
+    def missing(rows):
+        return F.transform(rows, lambda p: F.struct(p["score"].isNull(), p["predicted_label"].isNull()))
+
+    def missing_scores(lists):
+        return F.transform(lists, lambda row: F.transform(row, lambda p: p.isNull()))
+
+    complete = F.when(ctype == "application/json", missing(binary["predictions"]) == missing(binary_text["predictions"])
+                      ).otherwise(missing_scores(multi) == missing_scores(multi_text))
     ok = ok & complete
     return replies.select("batch_id", "content_type", "body", F.coalesce(ok, F.lit(False)).alias("ok"),
                           binary["predictions"].alias("bin"), multi.alias("multi"))
@@ -55,7 +62,8 @@ def explode_json_predictions(replies: DataFrame, failures_path: str | None = Non
     """Rows of JSON replies: score and predicted_label (binary) or probabilities (multiclass).
 
     Replies that do not parse to the expected shape give no rows; when
-    ``failures_path`` is given they are listed there.
+    ``failures_path`` is given they are listed there.  A JSON null is a NULL
+    value and concerns only its own row.
     """
     parsed = _parsed_replies(replies.where(F.col("content_type").isin("application/json", "application/json;probs")))
     if failures_path is not None:
