@@ -16,6 +16,7 @@ from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronCl
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featurelake.functions.arrays import (one_hot, reshape_rows, scale_pixels, softmax, softmax_cross_entropy,
                                           top_class, unsigned_bytes)
@@ -313,7 +314,7 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
     return spark.read.parquet(os.path.join(root, "trials"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def left_half_sum(images: pd.Series) -> pd.Series:
     """Sum of the pixel values in columns 0 to 13 of 28 x 28 images."""
     return images.map(lambda image: int(np.frombuffer(image, dtype=np.uint8).reshape(28, 28)[:, :14].sum()))
