@@ -3,11 +3,14 @@
 Each trial is a distributed fit (MLlib), so trials share the cluster; a small
 driver thread pool bounds how many run at once.  Draws come from a seeded
 generator, so the same seed gives the same trials (Bergstra and Bengio, 2012).
+Successive halving gives all trials a small budget first and only the better
+half a larger one, again and again (Jamieson and Talwalkar, 2016).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import math
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -61,3 +64,36 @@ def random_search(spark: SparkSession, space: Mapping[str, tuple],
     rows = [(t, {k: str(v) for k, v in params[t - 1].items()}, status, obj, path, t == best)
             for t, status, obj, path in results]
     return spark.createDataFrame(rows, TRIALS_SCHEMA)
+
+
+def successive_halving(params: Sequence[dict], grow: Callable[[int, dict, int], float], budgets: Sequence[int],
+                       parallel: int = 4) -> list[dict]:
+    """Grow all trials to the first budget, the better half of them to the next one, and so on to the last.
+
+    ``grow(trial_id, params, budget)`` brings a trial up to ``budget``, going on from where it stood, and returns its
+    objective, which is minimized (ties go to the lower trial_id).  Returns one record per trial and budget:
+    ``trial_id, budget, status, objective, error``.  A trial that raises or has no number as its objective is
+    ``Failed``, with the reason in ``error``, and doesn't go on.
+    """
+    def attempt(trial: int, budget: int) -> dict:
+        record = {"trial_id": trial, "budget": budget, "status": "Failed", "objective": None, "error": None}
+        try:
+            objective = grow(trial, params[trial - 1], budget)
+        except Exception as error:  # whatever a trial raises is its result
+            return record | {"error": f"{type(error).__name__}: {error}"}
+        if objective is None or math.isnan(objective):
+            return record | {"error": "the objective is not a number"}
+        return record | {"status": "Stopped", "objective": float(objective)}
+
+    records, going = [], list(range(1, len(params) + 1))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for k, budget in enumerate(budgets):
+            tried = list(pool.map(attempt, going, [budget] * len(going)))
+            records += tried
+            good = sorted((r for r in tried if r["status"] != "Failed"), key=lambda r: (r["objective"], r["trial_id"]))
+            last = k == len(budgets) - 1
+            promoted = good if last else good[:max(1, len(params) >> (k + 1))]
+            for record in promoted:
+                record["status"] = "Completed" if last else "Promoted"
+            going = sorted(r["trial_id"] for r in promoted)
+    return records

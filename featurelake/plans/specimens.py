@@ -8,13 +8,16 @@ error measures per source and overall.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.models.registry import load_model, register_model, save_model
-from featurelake.models.training import array_to_vector_stage, boosting_curve, fit_boosted_trees, fit_pipeline, linear_regressor
+from featurelake.models.training import (Boosting, array_to_vector_stage, boosting_curve, fit_boosted_trees, fit_pipeline,
+                                         linear_regressor)
+from featurelake.models.tuning import draw_params, successive_halving
 from featurelake.operators.metrics import ALL, approx_mdape, exact_median, mdape, rmse, with_overall, with_overall_row
 from featurelake.operators.scoring import (LinearModel, Variant, libsvm_requests, pair_replies, score_linear, score_variants,
                                            scoring_payloads)
@@ -236,3 +239,37 @@ def request_scoring_job(spark: SparkSession, tables_dir: str, size: int = 100, r
     libsvm_requests(batched, "specimen_id").withColumn("reply", stand_in_reply()).write.parquet(path)
     return pair_replies(spark.read.parquet(path)).select(
         "specimen_id", "batch", "position", "label", "prediction", F.ceil("prediction").alias("rounded"))
+
+
+def ring_tuning_job(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = 42, trials: int = 8,
+                    budgets: Sequence[int] = (6, 12, 25, 50)) -> DataFrame:
+    """Tune depth and learning rate of the boosted ring regressor, stopping poor settings early.
+
+    Returns the trials table, which is written below ``root`` with the completed trial's model.
+    """
+    root = root or scratch_path(spark, "ring-tuning")
+    split = stage(_split_specimens(spark, tables_dir, seed), "splits")
+    train, validation, test = (split.where(F.col("split") == s) for s in ("train", "validation", "test"))
+    settings = draw_params({"max_depth": ("int", 2, 6), "learning_rate": ("uniform", 0.01, 0.2)}, trials, seed)
+    grown: dict[int, Boosting] = {}
+
+    def grow(trial: int, setting: dict, rounds: int) -> float:
+        if trial not in grown:
+            grown[trial] = Boosting(train, array_to_vector_stage(), "label", max_depth=setting["max_depth"],
+                                    step_size=setting["learning_rate"], seed=seed)
+        grown[trial].grow(rounds)
+        return rmse(grown[trial].model().transform(validation), "label", "prediction").first()["rmse"]
+
+    rows = []
+    for r in successive_halving(settings, grow, budgets):
+        setting, test_rmse = settings[r["trial_id"] - 1], None
+        if r["status"] == "Completed":
+            model = grown[r["trial_id"]].model()
+            save_model(model, root, "ring-tuned")
+            test_rmse = rmse(model.transform(test), "label", "prediction").first()["rmse"]
+        rows.append((r["trial_id"], r["budget"], setting["max_depth"], setting["learning_rate"], r["status"], r["objective"],
+                     test_rmse, r["error"]))
+    path = os.path.join(root, "trials")
+    spark.createDataFrame(rows, "trial_id int, rounds int, max_depth int, learning_rate double, status string, "
+                                "validation_rmse double, test_rmse double, error string").coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from featurelake.models.registry import save_model
 from featurelake.models.training import array_to_vector_stage, fit_pipeline, linear_regressor
 from featurelake.session import scratch_path
 from featurelake.sources.libsvm import valid_specimens
+from featurelake.streaming.alerts import current_alerts, update_alerts
 from featurelake.streaming.jobs import (append_log_metrics, current_run_states, score_specimen_stream, table_stream,
                                         update_run_states)
 from featurelake.tables import read_table
@@ -57,3 +58,11 @@ def log_metric_stream_job(spark: SparkSession, tables_dir: str, root: str | None
         logs = _stream(spark, tables_dir, "run_logs")
         append_log_metrics(spark, logs, out, checkpoint)
     return spark.read.parquet(out).select("run_id", "ts", "metric", "value")
+
+
+def stalled_stage_job(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Run stages that stopped reporting before they had finished, from a stream of status polls."""
+    root = root or scratch_path(spark, "stalled-stages")
+    for _ in range(2):
+        update_alerts(spark, _stream(spark, tables_dir, "run_polls"), root, os.path.join(root, "checkpoint"))
+    return current_alerts(spark, root)

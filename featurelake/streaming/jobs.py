@@ -22,7 +22,7 @@ from featurelake.sources.csv import read_csv_by_header
 from featurelake.sources.libsvm import parse_libsvm
 
 
-def _run_until_caught_up(query) -> None:
+def run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -58,7 +58,7 @@ def ingest_bar_files(spark: SparkSession, src: str, lake_table: str, checkpoint:
     out = read_csv_by_header(reader, src, BAR_COLUMNS).select("source_file", *BAR_COLUMNS)
     query = (out.writeStream.format("parquet").option("path", lake_table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run_until_caught_up(query)
+    run_until_caught_up(query)
 
 
 def score_specimen_stream(spark: SparkSession, stream: DataFrame, model: PipelineModel, out_path: str,
@@ -82,7 +82,7 @@ def score_specimen_stream(spark: SparkSession, stream: DataFrame, model: Pipelin
 
     query = (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run_until_caught_up(query)
+    run_until_caught_up(query)
 
 
 def update_run_states(spark: SparkSession, polls: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -104,7 +104,7 @@ def update_run_states(spark: SparkSession, polls: DataFrame, table_path: str, ch
 
     query = (best.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run_until_caught_up(query)
+    run_until_caught_up(query)
 
 
 def current_run_states(spark: SparkSession, table_path: str) -> DataFrame:
@@ -119,4 +119,4 @@ def append_log_metrics(spark: SparkSession, logs: DataFrame, out_path: str, chec
     metrics = extract_log_metrics(logs)
     query = (metrics.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run_until_caught_up(query)
+    run_until_caught_up(query)
