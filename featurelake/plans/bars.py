@@ -16,6 +16,7 @@ from featurelake.operators.features import (bar_features, category_codebook, nex
 from featurelake.operators.label_revisions import merge_and_report
 from featurelake.operators.metrics import exact_median
 from featurelake.operators.ranking import preview
+from featurelake.operators.related import related_series
 from featurelake.operators.splits import split_weighted
 from featurelake.session import scratch_path
 from featurelake.tables import read_table
@@ -196,3 +197,9 @@ def daily_price_job(spark: SparkSession, tables_dir: str, table_path: str | None
     path = table_path or scratch_path(spark, "daily-prices")
     daily_prices(current_bars(read_table(spark, tables_dir, "bars"))).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def related_instruments_job(spark: SparkSession, tables_dir: str, k: int = 5, min_days: int = 20) -> DataFrame:
+    """For every instrument, those whose daily returns move most closely with its own."""
+    days = daily_prices(current_bars(read_table(spark, tables_dir, "bars")))
+    return related_series(days.select("isin", "date", F.col("daily_return").alias("value")), "isin", k, min_days)
