@@ -104,15 +104,11 @@ def category_codebook(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMN
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols
     ])).alias("p")).select("p.column", "p.value")
-    # written out (one row per value), so that ranking doesn't scan the table again
-    counts = stage(pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")), "value-counts")
-    valued = counts.where(F.col("value").isNotNull())
-    ranked = ordinal_rank(valued, F.struct((-F.col("rows")).alias("r"), F.col("value").alias("v")), ["column"])
-    coded = ranked.select("column", "value", "rows", (F.col("rank") - 1).cast("double").alias("code"))
-    distinct = valued.groupBy("column").agg(F.count(F.lit(1)).cast("double").alias("code"))
-    nulls = counts.where(F.col("value").isNull()).join(distinct, "column", "left").select(
-        "column", "value", "rows", F.coalesce("code", F.lit(0.0)).alias("code"))
-    return coded.unionByName(nulls)
+    counts = pairs.groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+    # NULL comes last, so its place is the number of other values
+    place = F.struct(F.col("value").isNull().alias("n"), (-F.col("rows")).alias("r"), F.col("value").alias("v"))
+    return ordinal_rank(counts, place, ["column"]).select(
+        "column", "value", "rows", (F.col("rank") - 1).cast("double").alias("code"))
 
 
 def encode_categories(df: DataFrame, cols: Sequence[str], codebook: DataFrame, suffix: str = "_category") -> DataFrame:

@@ -106,9 +106,11 @@ def extract_log_metrics(logs: DataFrame, definitions: Mapping[str, str] | None =
     return logs.select(*keep, F.explode(found).alias("m")).select(*keep, "m.metric", "m.value")
 
 
-def metric_history(metrics: DataFrame, run_id: str, names: Sequence[str]) -> DataFrame:
-    """Chosen metrics of one run in time order, with a 1-based position per metric."""
-    rows = metrics.where((F.col("run_id") == run_id) & F.col("metric").isin(list(names)))
+def metric_history(metrics: DataFrame, run_id: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Chosen metrics of one run (all without ``names``) in time order, with a 1-based position per metric."""
+    rows = metrics.where(F.col("run_id") == run_id)
+    if names is not None:
+        rows = rows.where(F.col("metric").isin(list(names)))
     ranked = ordinal_rank(rows, F.struct("ts", "step", "value"), ["metric"], rank_col="position")
     return ranked.select("metric", "ts", "step", "value", "position")
 

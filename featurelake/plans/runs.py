@@ -32,10 +32,7 @@ def metric_history_job(spark: SparkSession, tables_dir: str, run_id: str | None
                        names: Sequence[str] | None = None) -> DataFrame:
     """The metric series of one run (by default the busiest run and all of its metrics)."""
     metrics = read_table(spark, tables_dir, "run_metrics")
-    run_id = run_id or busiest_run(metrics)
-    if names is None:
-        names = [r["metric"] for r in metrics.where(F.col("run_id") == run_id).select("metric").distinct().collect()]
-    return metric_history(metrics, run_id, names)
+    return metric_history(metrics, run_id or busiest_run(metrics), names)
 
 
 def trial_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
