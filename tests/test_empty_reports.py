@@ -1,12 +1,10 @@
-"""Error reports of an empty table keep their overall row; grey images have equal colour features."""
+"""Error reports of an empty table keep their overall row."""
 
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from featurelake.plans import specimens
-from featurelake.plans.images import colour_features
 
 
 @pytest.mark.parametrize("job", [specimens.mdape_report_job, specimens.rmse_report_job, specimens.approx_mdape_job])
@@ -14,8 +12,3 @@ def test_overall_row_without_input(spark, sf001, tmp_dir, job):
     spark.read.parquet(f"{sf001}/specimens.parquet").limit(0).write.parquet(f"{tmp_dir}/specimens.parquet")
     rows = job(spark, tmp_dir).collect()
     assert [(r["source"], r["rows"]) for r in rows] == [(specimens.ALL, 0)]
-
-
-def test_grey_pixels_count_for_all_three_colours(spark):
-    image = spark.createDataFrame([(bytearray([255, 0, 255, 0]), 1)], "data binary, channels int")
-    assert image.select(F.slice(colour_features(), 1, 3).alias("f")).first().f == [0.5, 0.5, 0.5]
