@@ -1,38 +1,56 @@
 """Shards of near-equal size that keep equal texts together, by longest-processing-time scheduling.
 
 Groups of equal texts are sorted by size, and each goes to the shard with the
-least load so far, which a heap yields.  The schedule itself is sequential,
-so it must stay small however many groups there are: only groups that hold
-at least 1/``bundles`` of all bytes are scheduled one by one (there can't be
-more than ``bundles`` of those), the others are first thrown together by hash
-into ``bundles`` bundles.  The driver sees at most twice ``bundles`` sizes.
+least load so far, which a heap yields.  Groups of one size are
+interchangeable, so the schedule needs only the number of groups of each size:
+n different sizes add up to at least n^2 / 2 bytes, which keeps their number
+small.  The groups then find their shards by their places in the order of
+sizes.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.operators.ranking import ordinal_rank
 from featurelake.session import stage
 
-BUNDLES = 16_384
 ROWS_PER_SLICE = 250_000
 
 
-def longest_first(sizes: list[int], n_shards: int) -> list[int]:
-    """The shard of each item: largest item first, always to the least-loaded shard."""
+def longest_first(sizes: list[tuple[int, int]], n_shards: int) -> list[list[int]]:
+    """How many items each shard gets of each (size, count): largest items first, always to the least-loaded shard."""
     heap = [(0, shard) for shard in range(n_shards)]
-    chosen = [0] * len(sizes)
-    for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        load, shard = heap[0]
-        chosen[item] = shard
-        heapq.heapreplace(heap, (load + sizes[item], shard))
-    return chosen
+    dealt = []
+    for size, count in sorted(sizes, reverse=True):
+        given = [0] * n_shards
+        if count > n_shards:
+            # what lies more than one item below the level that all items would reach is certain, and dealt at once
+            below, amount = 0, count * size
+            for open_shards, (load, _) in enumerate(sorted(heap)):
+                if load * open_shards - below >= amount:
+                    break
+                below += load
+            else:
+                open_shards = n_shards
+            level = (below + amount) // open_shards - size
+            for load, shard in heap:
+                given[shard] = max(0, -((load - level) // size))
+            heap = [(load + given[shard] * size, shard) for load, shard in heap]
+            heapq.heapify(heap)
+        for _ in range(count - sum(given)):
+            load, shard = heap[0]
+            given[shard] += 1
+            heapq.heapreplace(heap, (load + size, shard))
+        dealt.append(given)
+    return dealt
 
 
-def balanced_shards(docs: DataFrame, n_shards: int = 8, bundles: int = BUNDLES) -> DataFrame:
+def balanced_shards(docs: DataFrame, n_shards: int = 8) -> DataFrame:
     """``doc_id, size, text_crc32, shard, slot`` for every row of ``docs`` (doc_id, text).
 
     ``size`` is the text's UTF-8 bytes plus one; ``slot`` numbers a shard's rows from 0 without gaps.  A NULL text
@@ -44,22 +62,20 @@ def balanced_shards(docs: DataFrame, n_shards: int = 8, bundles: int = BUNDLES)
     rows = stage(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text).cast("long") + 1).alias("size"),
         F.crc32(text).alias("text_crc32"), F.unhex(F.md5(text)).alias("digest")), "shard-rows")
-    total, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    n_rows = rows.count()
 
-    bundle = F.pmod(F.xxhash64("digest"), F.lit(bundles)).cast("int")
-    large = F.col("group_size") * bundles >= total
-    items = (rows.groupBy("digest").agg(F.sum("size").alias("group_size"))
-             .groupBy(F.when(large, F.col("digest")).alias("own"), F.when(~large, bundle).alias("bundle"))
-             .agg(F.sum("group_size").alias("load")).orderBy("own", "bundle").collect())
-    shard = longest_first([item["load"] for item in items], n_shards)
-    own = spark.createDataFrame([(bytes(i["own"]), s) for i, s in zip(items, shard) if i["own"] is not None],
-                                "digest binary, own_shard int")
-    shared = spark.createDataFrame([(i["bundle"], s) for i, s in zip(items, shard) if i["own"] is None],
-                                   "bundle int, bundle_shard int")
-    # both tables have at most ``bundles`` rows of a few bytes
-    placed = (rows.withColumn("bundle", bundle).join(F.broadcast(own), "digest", "left")
-              .join(F.broadcast(shared), "bundle", "left")
-              .withColumn("shard", F.coalesce("own_shard", "bundle_shard"))
+    groups = ordinal_rank(rows.groupBy("digest").agg(F.sum("size").alias("group_size")),
+                          F.struct(-F.col("group_size"), "digest"))
+    sizes = sorted(map(tuple, groups.groupBy("group_size").count().collect()), reverse=True)
+    # the last place in the order of sizes that each shard takes of each size
+    ends, last = [], 0
+    for (size, _), given in zip(sizes, longest_first(sizes, n_shards)):
+        places = list(accumulate(given, initial=last))[1:]
+        ends.append((size, places))
+        last = places[-1]
+    schedule = spark.createDataFrame(ends, "group_size long, ends array<long>")
+    shard = F.size(F.filter("ends", lambda end: end < F.col("rank")))
+    placed = (rows.join(groups.join(schedule, "group_size").select("digest", shard.alias("shard")), "digest")
               .withColumn("slice", F.pmod(F.xxhash64("digest", "doc_id"), F.lit(1 + n_rows // ROWS_PER_SLICE))))
 
     # slots: number the rows inside hash slices, then add the rows of the earlier slices of the shard

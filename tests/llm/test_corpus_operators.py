@@ -314,11 +314,10 @@ def test_poisson_counts_have_the_right_mean_and_spread(spark):
         assert ((k - mean) ** 2 * chance).sum() == pytest.approx(mean)
 
 
-@pytest.mark.parametrize("bundles", [4, 16_384])
-def test_shards_keep_equal_texts_together_and_balance_bytes(spark, monkeypatch, bundles):
+def test_shards_keep_equal_texts_together_and_balance_bytes(spark, monkeypatch):
     monkeypatch.setattr(shards, "ROWS_PER_SLICE", 50)
     texts = ODD + [prose(k % 150, 5 + k % 150) for k in range(400)]
-    rows = shards.balanced_shards(frame(spark, texts), 3, bundles).collect()
+    rows = shards.balanced_shards(frame(spark, texts), 3).collect()
     assert len(rows) == len(texts)
     places, slots = {}, defaultdict(list)
     for r in rows:
@@ -327,12 +326,43 @@ def test_shards_keep_equal_texts_together_and_balance_bytes(spark, monkeypatch,
         assert places.setdefault(raw, r.shard) == r.shard
         slots[r.shard].append(r.slot)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values()) and set(slots) == {0, 1, 2}
+    # the loads are those of placing every group one by one
+    groups = Counter()
+    for text in texts:
+        groups[(text or "").encode()] += len((text or "").encode()) + 1
+    loads = Counter()
+    for r in rows:
+        loads[r.shard] += r.size
+    assert sorted(loads.values()) == sorted(one_by_one(groups.values(), 3))
     assert shards.balanced_shards(frame(spark, texts).limit(0)).count() == 0
 
 
+def one_by_one(sizes, n_shards: int) -> list[int]:
+    """The loads after each item, largest first, went to the least-loaded shard."""
+    loads = [0] * n_shards
+    for size in sorted(sizes, reverse=True):
+        loads[loads.index(min(loads))] += size
+    return loads
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_equal_sizes_are_dealt_as_one_by_one(seed):
+    draw = random.Random(seed)
+    sizes = {draw.randint(1, 10 ** draw.randint(1, 5)): draw.randint(1, 10 ** draw.randint(0, 3)) for _ in range(draw.randint(1, 30))}
+    dealt = shards.longest_first(list(sizes.items()), 8)
+    ordered = sorted(sizes.items(), reverse=True)
+    assert [sum(given) for given in dealt] == [count for _, count in ordered]
+    loads = [sum(size * given[shard] for (size, _), given in zip(ordered, dealt)) for shard in range(8)]
+    assert loads == one_by_one([size for size, count in ordered for _ in range(count)], 8)
+
+
 def test_longest_first_is_near_even():
-    sizes = [random.Random(k).randint(1, 1_000) for k in range(500)]
-    load = Counter()
-    for size, shard in zip(sizes, shards.longest_first(sizes, 8)):
-        load[shard] += size
-    assert max(load.values()) - min(load.values()) <= 5
+    sizes = Counter(random.Random(k).randint(1, 1_000) for k in range(500))
+    dealt = shards.longest_first(list(sizes.items()), 8)
+    load = [sum(size * given[shard] for size, given in zip(sorted(sizes, reverse=True), dealt)) for shard in range(8)]
+    assert max(load) - min(load) <= 5
+
+
+def test_many_small_groups_beside_a_large_one():
+    (_, large), (_, small) = zip(((10 ** 13, 1), (7, 10 ** 12)), shards.longest_first([(7, 10 ** 12), (10 ** 13, 1)], 8))
+    assert sum(large) == 1 and small[large.index(1)] == 0 and max(small) - min(s for s in small if s) <= 1
