@@ -1,12 +1,14 @@
 """Replace personal data by surrogates that keep a text readable.
 
-Found entities (e-mail addresses, phone and card numbers, IP addresses,
-access tokens, and names after a form of address) are replaced, not masked:
+Found entities (e-mail and IP addresses, phone, card, social security and
+international bank account numbers, access tokens, and names after a form of
+address) are replaced, not masked:
 
 * keyed: a surrogate follows from a secret key and the entity, so it can't be
   traced back without the key;
 * consistent: one entity has the same surrogate wherever it stands, however
-  it is written (digits grouped otherwise, other letter case).  First and last
+  it is written (digits grouped otherwise, with or without the country code 1,
+  other letter case).  First and last
   names have surrogates of their own, so "Mrs Anna Petrova" and "Mrs Petrova"
   keep one last name, and a name found after a form of address is replaced
   wherever else it stands in the document;
@@ -20,6 +22,7 @@ access tokens, and names after a form of address) are replaced, not masked:
 from __future__ import annotations
 
 import hmac
+import ipaddress
 import re
 from collections.abc import Iterator
 
@@ -31,7 +34,8 @@ from featurelake.session import stage
 
 #: Forms of address and the gender of the names after them.
 TITLES = {"Mr": "m", "Mister": "m", "Sir": "m", "Herr": "m", "Monsieur": "m", "Señor": "m", "господин": "m",
-          "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f"}
+          "Mrs": "f", "Ms": "f", "Miss": "f", "Frau": "f", "Madame": "f", "Señora": "f", "госпожа": "f",
+          "Dr": "any", "Doctor": "any", "Prof": "any", "Professor": "any"}
 
 #: First names by script and gender.
 FIRST_NAMES = {
@@ -40,17 +44,27 @@ FIRST_NAMES = {
     ("cyrillic", "m"): ("Антон", "Борис", "Виктор", "Денис", "Иван", "Кирилл", "Максим", "Олег", "Павел", "Роман"),
     ("cyrillic", "f"): ("Алла", "Вера", "Дарья", "Елена", "Ирина", "Лидия", "Мария", "Нина", "Ольга", "Софья"),
 }
+#: Endings of further first names, which begin with syllables.
+ENDINGS = {("latin", "m"): ("an", "or", "en", "us"), ("latin", "f"): ("a", "ia", "ina", "elle"),
+           ("cyrillic", "m"): ("ан", "ор", "ен", "ий"), ("cyrillic", "f"): ("а", "ия", "ина", "ая")}
+for _names in (FIRST_NAMES, ENDINGS):  # after a title that either gender bears
+    _names.update({(script, "any"): _names[script, "m"] + _names[script, "f"] for script in ("latin", "cyrillic")})
 #: Syllables for last names by script.
 SYLLABLES = {"latin": ("ba", "den", "fel", "gor", "hart", "kin", "lan", "mer", "nor", "per", "ros", "sten", "tal", "ver", "wick", "zan"),
              "cyrillic": ("ба", "вер", "гор", "дан", "зор", "кал", "лин", "мир", "нов", "пет", "рос", "сав", "тар", "хар", "чер", "яр")}
 
 ENTITY = re.compile(
-    r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
+    r"(?<!\w)(?=[\w.+(:-])(?:"  # entities begin where words do; said first, since most places fail it
+    r"(?<![.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
-    r"|(?<![\w.])(?P<card>\d{4}(?:[ -]?\d{4}){3})(?!\w)"
-    r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4})(?!\w)"
+    r"|(?<![\w:])(?P<ipv6>(?=[0-9a-fA-F:]{0,4}:)[0-9a-fA-F:]{5,39})(?![\w:])"
+    r"|(?<!\w)(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"
+    r"|(?<![\w.])(?P<card>\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\w)"
+    r"|(?<![\w.-])(?P<ssn>(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4})(?![\w-])"
+    r"|(?<![\w.])(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}-\d{4}"
+    r"|(?<!-)(?:1[ .-])?[2-9]\d{2}(?P<mark>[.-])[2-9]\d{2}(?P=mark)\d{4}(?!-))(?!\w)"
     r"|(?<!\w)(?P<secret>(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,})(?!\w)"
-    rf"|(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<name>[^\W\d_]+(?: [^\W\d_]+)?)(?!\w)")
+    rf"|(?<!\w)(?:{'|'.join(TITLES)})\.? (?P<name>[^\W\d_]+(?: [^\W\d_]+)?)(?!\w))")
 
 
 #: A word that may be a name.
@@ -60,6 +74,37 @@ WORD = re.compile(r"(?<!\w)[^\W\d_]+(?!\w)")
 Part = tuple[int, int, str, str]
 
 
+def plausible(kind: str, written: str) -> bool:
+    """Whether an entity passes the checks that its kind has beyond its form."""
+    if kind == "ipv6":
+        # a few groups alone are mostly code or times
+        try:
+            return sum(map(bool, written.split(":"))) > 2 and bool(ipaddress.IPv6Address(written))
+        except ValueError:
+            return False
+    if kind == "iban":
+        return account_remainder(identity(kind, written)) == 1
+    if kind == "card" and len(identity(kind, written)) == 15:
+        digits = [int(d) for d in identity(kind, written)]
+        return (sum(digits[::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])) % 10 == 0
+    return True
+
+
+def account_remainder(account: str) -> int:
+    """The remainder by 97 of an international account number, which is 1 if its check digits are right."""
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97
+
+
+def matches(text: str) -> Iterator[re.Match]:
+    """The plausible matches of ``ENTITY``; where one isn't, another may begin inside it."""
+    match = ENTITY.search(text)
+    while match:
+        good = plausible(match.lastgroup, match[match.lastgroup])
+        if good:
+            yield match
+        match = ENTITY.search(text, match.end() if good else match.start() + 1)
+
+
 def find_entities(text: str | None) -> list[list[Part]]:
     """The entities of a whole text in their order, each as its parts: first and last name, or a single one.
 
@@ -67,7 +112,7 @@ def find_entities(text: str | None) -> list[list[Part]]:
     ``name:latin:f`` and ``name:latin:last``.
     """
     entities, names = [], {}
-    for match in ENTITY.finditer(text or ""):
+    for match in matches(text or ""):
         kind = match.lastgroup
         start, end = match.span(kind)
         if kind != "name":
@@ -116,8 +161,13 @@ def other_mentions(text: str, names: dict[str, str], entities: list[list[Part]])
 
 def identity(kind: str, written: str) -> str:
     """What all spellings of an entity have in common."""
-    if kind in ("card", "phone"):
-        return re.sub(r"\D", "", written)
+    if kind in ("card", "phone", "ssn"):
+        digits = re.sub(r"\D", "", written)
+        return digits[1:] if kind == "phone" and len(digits) == 11 and digits[0] == "1" else digits
+    if kind == "iban":
+        return written.replace(" ", "")
+    if kind == "ipv6":
+        return ipaddress.IPv6Address(written).compressed
     return written.casefold()
 
 
@@ -134,25 +184,35 @@ def draw(key: bytes, kind: str, entity: str, attempt: int) -> str:
             syllables = SYLLABLES[script]
             return "".join(syllables[number(f"last{k}", len(syllables))] for k in range(3 + attempt // 4))
         first = FIRST_NAMES[script, role]
-        # double names when the single ones are taken
-        return "-".join(first[number(f"first{k}", len(first))] for k in range(1 + attempt // 2)).casefold()
+        if attempt < 2:
+            return first[number("first", len(first))].casefold()
+        # the listed names are taken
+        syllables, endings = SYLLABLES[script], ENDINGS[script, role]
+        return "".join(syllables[number(f"first{k}", len(syllables))] for k in range(1 + attempt // 3)) + endings[
+            number("ending", len(endings))]
     if kind == "ip":
         return ".".join(str(1 + number(f"part{k}", 254)) for k in range(4))
+    if kind == "ipv6":  # in the range set aside for examples
+        return "2001:db8:" + ":".join(f"{1 + number(f'part{k}', 65_535):x}" for k in range(6))
+    if kind == "iban":
+        rest = "".join(str(number(str(k), 10)) if c.isdigit() else chr(65 + number(str(k), 26)) for k, c in enumerate(entity[4:]))
+        return f"{entity[:2]}{98 - account_remainder(entity[:2] + '00' + rest):02}{rest}"
     if kind == "email":
         user, _, host = entity.rpartition("@")
         letters = "".join("abcdefghijklmnopqrstuvwxyz"[number(f"letter{k}", 26)] for k in range(8 + attempt))
         digits = "".join(str(number(f"digit{k}", 10)) for k in range(sum(c.isdigit() for c in user)))
         return f"{letters}{'.' * bool(digits)}{digits}@example.{host.rpartition('.')[2]}"
     pool = "0123456789abcdef" if kind == "secret" else "0123456789"
-    keep = 1 if kind == "phone" else 0  # the country code's first digit
+    keep = 1 if kind == "phone" else 0  # the first digit of the country or area code
     return entity[:keep] + "".join(pool[number(str(k), len(pool))] for k in range(keep, len(entity)))
 
 
 def write_like(written: str, surrogate: str, kind: str) -> str:
     """The surrogate in the punctuation and letter case of the entity it replaces."""
-    if kind in ("card", "phone"):
-        digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in written)
+    if kind in ("card", "phone", "ssn", "iban"):
+        # a country code that isn't part of the identity stays
+        left = iter("1" * (sum(c.isalnum() for c in written) - len(surrogate)) + surrogate)
+        return "".join(next(left) if c.isalnum() else c for c in written)
     if written.isupper():
         return surrogate.upper()
     return surrogate.title() if kind.startswith("name") else surrogate
