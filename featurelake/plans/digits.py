@@ -12,7 +12,8 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from featurelake.functions.arrays import (one_hot, reshape_rows, scale_pixels, softmax, softmax_cross_entropy,
                                           top_class, unsigned_bytes)
 from featurelake.functions.labels import binarize_label
+from featurelake.models.network import fit_network, spread_examples
 from featurelake.models.registry import save_model
 from featurelake.models.training import array_to_vector_stage, fit_pipeline, spread
 from featurelake.models.tuning import random_search
@@ -258,19 +260,18 @@ def _network_inputs(df: DataFrame) -> DataFrame:
         F.col("label").cast("double").alias("target"))
 
 
-def _network(max_iter: int = 60, step_size: float = 0.03, solver: str = "l-bfgs", seed: int = 42,
-             hidden: int = 1024) -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(featuresCol="features_vec", labelCol="target", layers=[PIXELS, hidden, 10],
-                                          maxIter=max_iter, stepSize=step_size, solver=solver, seed=seed,
-                                          blockSize=128)
+def _fit_network(examples: DataFrame, passes: int, step_size: float, seed: int = 42, hidden: int = 1024) -> PipelineModel:
+    """The network that scores ``_network_inputs``, trained on ``spread_examples``."""
+    network = fit_network(examples, PIXELS, hidden, len(CLASSES), passes, step_size, seed=seed)
+    return PipelineModel(stages=[array_to_vector_stage("features"), network])
 
 
 def digit_network_training_job(spark: SparkSession, tables_dir: str, root: str | None = None,
-                               max_iter: int = 60) -> DataFrame:
+                               passes: int = 60) -> DataFrame:
     """A 1,024-unit network on scaled pixels; test records with class probabilities."""
     root = root or scratch_path(spark, "digit-network")
-    train = _network_inputs(valid_digits(spark, tables_dir, "train"))
-    model = fit_pipeline(train, array_to_vector_stage("features"), _network(max_iter), spread_first=True)
+    examples = spread_examples(valid_digits(spark, tables_dir, "train"), "image_raw", "label")
+    model = _fit_network(examples, passes, step_size=1.0)
     save_model(model, root, "digit-network")
     scored = model.transform(_network_inputs(valid_digits(spark, tables_dir, "test")))
     probs = vector_to_array("probability", "float32")
@@ -279,7 +280,7 @@ def digit_network_training_job(spark: SparkSession, tables_dir: str, root: str |
 
 
 def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | None = None, seed: int = 42,
-                            trials: int = 4, parallel: int = 2, holdout: int = 5000, max_iter: int = 30) -> DataFrame:
+                            trials: int = 4, parallel: int = 2, holdout: int = 5000, passes: int = 30) -> DataFrame:
     """Random search of the network's learning rate, validated on a hold-out of the train records."""
     root = root or scratch_path(spark, "digit-tuning")
     train_all = valid_digits(spark, tables_dir, "train")
@@ -292,16 +293,11 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
     (records.withColumn("status", record_status()).where(F.col("status") == "written")
      .select("record_id", "role", "height", "width", "depth", "label", "image_raw")
      .write.mode("overwrite").partitionBy("role").parquet(os.path.join(root, "records")))
-    fit_rows = _network_inputs(records.where(F.col("role") == "train"))
+    examples = spread_examples(records.where(F.col("role") == "train"), "image_raw", "label")
     check_rows = _network_inputs(records.where(F.col("role") == "validation"))
-    nothing_to_fit = fit_rows.isEmpty()
 
     def run_trial(trial: int, params: dict) -> tuple[float, str]:
-        if nothing_to_fit:
-            raise ValueError("no training records left after the hold-out")
-        model = fit_pipeline(fit_rows, array_to_vector_stage("features"),
-                             _network(max_iter, step_size=params["learning_rate"], solver="gd", seed=seed + trial),
-                             spread_first=True)
+        model = _fit_network(examples, passes, params["learning_rate"], seed + trial)
         raw = vector_to_array("rawPrediction")
         loss = model.transform(check_rows).select(softmax_cross_entropy(raw, "label").alias("l")).agg(
             F.avg("l")).first()[0]
