@@ -3,14 +3,14 @@
 Everything except byte unpacking is a built-in higher-order array
 expression.  Unpacking ``binary`` into unsigned values has no built-in: the
 SQL route (``hex`` then per-byte substrings) costs a string operation per
-byte, so :func:`unsigned_bytes` is an Arrow-batched pandas UDF that views
-each value's bytes with NumPy.
+byte, so :func:`unsigned_bytes` is an Arrow UDF that views a batch's
+bytes with NumPy.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,9 +20,14 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@F.pandas_udf(T.ArrayType(T.IntegerType()))
-def _unsigned_bytes(values: pd.Series) -> pd.Series:
-    return pd.Series([None if b is None else np.frombuffer(b, dtype=np.uint8).astype(np.int32) for b in values])
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _unsigned_bytes(values: pa.Array) -> pa.Array:
+    # all values' bytes lie in one buffer, so a batch is converted at once instead of value by value
+    values = pa.concat_arrays([values.cast(pa.binary())])
+    ends = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
+    data = values.buffers()[2]
+    flat = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.empty(0, np.uint8)
+    return pa.ListArray.from_arrays(pa.array(ends - ends[0]), pa.array(flat.astype(np.int32)), mask=values.is_null())
 
 
 def unsigned_bytes(c) -> Column:
