@@ -51,17 +51,14 @@ def conv_features(df: DataFrame, pixels: str, weights: dict[str, np.ndarray], ke
     n_out = (side // 4) * (side // 4) * w["w2"].shape[-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column(0)
-            n = batch.num_rows
-            if n == 0:
-                continue
-            flat = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            imgs = (flat / 255.0).reshape(n, side, side, 1)
-            out = np.concatenate([conv_forward(imgs[i:i + CHUNK], w) for i in range(0, n, CHUNK)]).astype(np.float32)
+        # a result is four times as wide as its image, so results leave chunk by chunk
+        for chunk in (batch.slice(i, CHUNK) for batch in batches for i in range(0, batch.num_rows, CHUNK)):
+            n = chunk.num_rows
+            pixels_in = chunk.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            out = conv_forward((pixels_in / 255.0).reshape(n, side, side, 1), w).astype(np.float32)
             offsets = pa.array(np.arange(0, (n + 1) * n_out, n_out, dtype=np.int32))
             feats = pa.ListArray.from_arrays(offsets, pa.array(out.reshape(-1)))
-            yield pa.RecordBatch.from_arrays([keys, feats], names=[key, "features"])
+            yield pa.RecordBatch.from_arrays([chunk.column(0), feats], names=[key, "features"])
 
     schema = T.StructType([df.schema[key], T.StructField("features", T.ArrayType(T.FloatType()))])
     return df.select(key, pixels).mapInArrow(run, schema)
