@@ -23,6 +23,12 @@ from featurelake.session import stage
 BATCH_ROWS = 64
 MOMENTUM = 0.9
 PIECES = 16
+#: A task with fewer rows would take too few steps between two averages.
+LEAST_PART_ROWS = 1000
+#: Passes without progress after which training ends; a single one may be chance.
+PATIENCE = 2
+#: The error hardly falls during the first steps, so training never ends before a task has taken this many.
+LEAST_STEPS = 500
 
 
 def _layers(weights: np.ndarray, inputs: int, hidden: int, classes: int) -> list[np.ndarray]:
@@ -89,15 +95,16 @@ def _pass(weights: np.ndarray, shape: tuple[int, int, int], step_size: float, se
 def _averaged(pieces: pa.Table) -> pa.Table:
     rows = sum(pieces["rows"].to_pylist())
     mean = sum(np.frombuffer(t.as_py()) for t in pieces["total"]) / rows
-    return pa.table({"piece": pieces["piece"][:1], "loss": [sum(pieces["loss"].to_pylist()) / rows],
+    return pa.table({"piece": pieces["piece"][:1], "most_rows": [max(pieces["rows"].to_pylist())],
+                     "loss": [sum(pieces["loss"].to_pylist()) / rows],
                      "mean": [mean.astype(np.float32).tobytes()]})
 
 
 def spread_examples(train: DataFrame, data: str, label: str) -> DataFrame:
-    """``data`` (binary) and ``label`` (integer) of all rows, written out in one even part for each core."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
+    """``data`` (binary) and ``label`` (integer) of all rows, written out in even parts, at most one for each core."""
+    parts = max(1, min(train.sparkSession.sparkContext.defaultParallelism, train.count() // LEAST_PART_ROWS))
     return stage(train.select(F.col(data).alias("data"), F.col(label).cast("long").alias("label"))
-                 .repartition(cores), "network-examples")
+                 .repartition(parts), "network-examples")
 
 
 def fit_network(examples: DataFrame, inputs: int, hidden: int, classes: int, passes: int, step_size: float,
@@ -105,21 +112,25 @@ def fit_network(examples: DataFrame, inputs: int, hidden: int, classes: int, pas
     """A network with ``hidden`` sigmoid units and a softmax output, trained on ``examples`` (see ``spread_examples``).
 
     Every example is a string of ``inputs`` bytes, which count as numbers from 0 to 1.  Each pass goes over all
-    examples, with a smaller ``step_size`` from pass to pass.  Training ends after ``passes``, or once a pass has lowered
-    the mean cross-entropy by less than ``tol``: the larger the table, the fewer passes it takes.  The model scores vectors of numbers from 0 to 1.
+    examples, with a smaller ``step_size`` from pass to pass.  Training ends after ``passes``, or once ``PATIENCE``
+    passes in a row haven't lowered the mean cross-entropy by ``tol``: the larger the
+    table, the fewer passes it takes.  The model scores vectors of numbers from 0 to 1.
     """
     shape = (inputs, hidden, classes)
-    weights, before = _first_weights(*shape, seed), np.inf
+    weights, least, idle = _first_weights(*shape, seed), np.inf, 0
     for k in range(passes):
         trained = examples.mapInArrow(_pass(weights, shape, step_size * (1 - k / passes), seed + k),
                                       "piece long, rows long, loss double, total binary")
-        means = trained.groupBy("piece").applyInArrow(_averaged, "piece long, loss double, mean binary").collect()
+        means = trained.groupBy("piece").applyInArrow(
+            _averaged, "piece long, most_rows long, loss double, mean binary").collect()
         if not means:
             raise ValueError("no examples to train on")
         weights = np.concatenate([np.frombuffer(m["mean"], np.float32) for m in sorted(means, key=lambda m: m["piece"])])
-        if before - means[0]["loss"] < tol:
+        loss = means[0]["loss"]
+        idle = 0 if loss <= least - tol else idle + 1
+        if idle >= PATIENCE and (k + 1) * means[0]["most_rows"] >= LEAST_STEPS * BATCH_ROWS:
             break
-        before = means[0]["loss"]
+        least = min(least, loss)
     # without iterations MLlib keeps the weights it is given, so one row is enough to make its model
     one = examples.sparkSession.createDataFrame([(Vectors.dense(np.zeros(inputs)), 0.0)], [features, "target"])
     return MultilayerPerceptronClassifier(featuresCol=features, labelCol="target", layers=list(shape), maxIter=0,

@@ -271,7 +271,7 @@ def digit_network_training_job(spark: SparkSession, tables_dir: str, root: str |
     """A 1,024-unit network on scaled pixels; test records with class probabilities."""
     root = root or scratch_path(spark, "digit-network")
     examples = spread_examples(valid_digits(spark, tables_dir, "train"), "image_raw", "label")
-    model = _fit_network(examples, passes, step_size=1.0)
+    model = _fit_network(examples, passes, step_size=0.5)
     save_model(model, root, "digit-network")
     scored = model.transform(_network_inputs(valid_digits(spark, tables_dir, "test")))
     probs = vector_to_array("probability", "float32")
