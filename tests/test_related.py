@@ -32,3 +32,21 @@ def test_partners_equal_a_plain_search(spark, monkeypatch):
                 partners.append((-round(float(np.corrcoef(a, b)[0, 1]), 6), other, len(common)))
         expected += [(name, other, rank, n, -c) for rank, (c, other, n) in enumerate(sorted(partners)[:3], 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_series_are_not_sent_to_ever_more_tasks():
+    few, many = related.number_of_parts(60_000, 12_000_000), related.number_of_parts(360_000, 72_000_000)
+    assert few >= 12 and many <= 20  # each series is sent once per part
+
+
+def test_any_dealing_into_parts_gives_the_same_partners(spark, monkeypatch):
+    monkeypatch.setattr(related, "SERIES_PER_BLOCK", 7)
+    draw = np.random.default_rng(2).integers(-3, 4, (40, 30)).astype(float)  # few different values, so there are ties
+    rows = [(f"s{k}", dt.date(2024, 1, 1) + dt.timedelta(days=d), float(v)) for k, own in enumerate(draw) for d, v in enumerate(own)]
+    values = spark.createDataFrame(rows, "isin string, date date, value double")
+    found = []
+    for size, spread in ((10_000, 1), (300, 16)):
+        monkeypatch.setattr(related, "VALUES_PER_PART", size)
+        monkeypatch.setattr(related, "SPREAD_PARTS", spread)
+        found.append(sorted(map(tuple, related.related_series(values, "isin").collect())))
+    assert len(found[0]) == 200 and found[0] == found[1]
