@@ -83,3 +83,16 @@ def test_ranking_keeps_wide_rows_and_null_groups(spark, many_parts):
     got = ordinal_rank(df, F.struct(-F.col("id")), ["g"]).collect()
     assert len(got) == 300
     assert all(r["rank"] == 100 - r["id"] // 3 and r["wide"] == [r["id"] * 1.5] * 784 for r in got)
+
+
+def test_sorting_moves_no_copies_of_the_keys(spark, monkeypatch):
+    from featurelake.operators import ranking
+
+    staged = []
+    monkeypatch.setattr(ranking, "stage", lambda df, name: staged.append(df) or df)
+    rows = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "kind string, n int, other string")
+    ranking.ordinal_rank(rows, F.struct("n", "other"), ["kind"])
+    plan = staged[0]._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "RepartitionByExpression":
+        plan = plan.children().head()
+    assert plan.output().size() == len(rows.columns)
