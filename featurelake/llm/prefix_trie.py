@@ -114,29 +114,19 @@ class ZFastTrie:
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turns (conv_id, turn hash, bytes), sorted by conversation, to one row per conversation with its path."""
-    current, path, sizes, done = None, [], [], []
-
-    def rows() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([d[0] for d in done], pa.int64()), pa.array([d[1] for d in done], pa.list_(pa.binary())),
-             pa.array([d[2] for d in done], pa.list_(pa.int64()))], ["conv_id", "path", "sizes"])
-
+    """(conv_id, turns: turn hash and bytes, in order) to the path of each conversation."""
     for batch in batches:
-        for conversation, turn, size in zip(*(c.to_pylist() for c in batch.columns)):
-            if conversation != current:
-                if current is not None:
-                    done.append((current, path, sizes))
-                current, path, sizes = conversation, [], []
-            if turn is not None:
-                path.append(hashlib.blake2b((path[-1] if path else ROOT) + turn, digest_size=16).digest())
-                sizes.append(size)
-        if done:
-            yield rows()
-            done = []
-    if current is not None:
-        done.append((current, path, sizes))
-        yield rows()
+        paths, sizes = [], []
+        for turns in batch.column(1).to_pylist():
+            name, path = ROOT, []
+            for turn in turns:
+                name = hashlib.blake2b(name + turn["turn"], digest_size=16).digest()
+                path.append(name)
+            paths.append(path)
+            sizes.append([turn["size"] for turn in turns])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(paths, pa.list_(pa.binary())), pa.array(sizes, pa.list_(pa.int64()))],
+            ["conv_id", "path", "sizes"])
 
 
 def _inserted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +211,7 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     in this beginning's subtree that needn't be stored again because an earlier conversation has them; and
     ``ends_sha256``, a checksum over the ids of the conversations that end here.
 
-    The turns of one conversation must fit into a task, at 24 bytes each.
+    The turns of one conversation must fit into a task, at about 60 bytes each.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     rows = turns.filter(F.col("conv_id").isNotNull()).select(
@@ -231,7 +221,10 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     if conversations is not None:
         rows = rows.unionByName(conversations.filter(F.col("conv_id").isNotNull()).select(
             F.col("conv_id").cast("long").alias("conv_id")).distinct(), allowMissingColumns=True)
-    paths = stage(rows.repartition("conv_id").sortWithinPartitions("conv_id", "at", "turn").drop("at")
+    # Grouping keeps a conversation in one piece; Spark may leave out a repartition of rows already joined or ranked by
+    # conv_id, and then split or merge the parts that these come in.
+    in_order = F.sort_array(F.collect_list(F.when(F.col("turn").isNotNull(), F.struct("at", "turn", "size"))))
+    paths = stage(rows.groupBy("conv_id").agg(in_order.alias("turns"))
                   .mapInArrow(_paths, "conv_id long, path array<binary>, sizes array<long>"), "conversation-paths")
 
     parts = paths.mapInArrow(_inserted, "prefix binary, parent binary, depth long, size long, n_convs long, conv_id long")

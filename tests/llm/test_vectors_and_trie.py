@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from featurelake.llm import neighbours, prefix_trie, vector_codes
@@ -131,3 +132,15 @@ def test_trie_equals_a_plain_grouping(spark, monkeypatch):
     found = prefix_trie.conversation_trie(turns, named)
     assert sorted(map(tuple, found.collect()), key=repr) == plain_trie(conversations)
     assert prefix_trie.conversation_trie(turns.limit(0)).count() == 0
+
+
+def test_conversations_stay_whole_beside_large_texts(spark):
+    # invented turns, large enough for Spark to read them in more parts than the few conversation ids
+    text = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(12)), lambda x: F.sha2(F.concat("id", x), 512)))
+    turns = spark.range(12_000).select(F.expr("id div 3").alias("conv_id"), (F.col("id") % 3).alias("at"),
+                                       F.lit("user").alias("role"), text.alias("text"))
+    numbered = turns.withColumn("turn", F.row_number().over(Window.partitionBy("conv_id").orderBy("at"))).drop("at")
+    found = prefix_trie.conversation_trie(numbered, turns.select("conv_id"))
+    assert {(r.depth, r.n): r.members for r in found.groupBy("depth").agg(
+        F.count("*").alias("n"), F.sum("n_convs").alias("members")).collect()} == {
+            (0, 1): 4_000, (1, 4_000): 4_000, (2, 4_000): 4_000, (3, 4_000): 4_000}
