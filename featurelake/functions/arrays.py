@@ -77,5 +77,6 @@ def log_sum_exp(c) -> Column:
 
 def softmax_cross_entropy(logits, label) -> Column:
     """``logsumexp(z) - z[label]`` for a 0-based class label."""
-    z = _col(logits)
-    return log_sum_exp(z) - F.element_at(z, _col(label).cast("int") + 1)
+    slot = _col(label).cast("int") + 1
+    # as an element, the logits are computed once instead of again for every class
+    return F.transform(F.array(_col(logits)), lambda z: log_sum_exp(z) - F.element_at(z, slot))[0]

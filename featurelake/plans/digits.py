@@ -29,7 +29,7 @@ from featurelake.models.tuning import random_search
 from featurelake.operators.conv import conv_features, score_with_function
 from featurelake.operators.metrics import accuracy, confusion_matrix, threshold_curve
 from featurelake.operators.splits import assign_chunks, split_holdout
-from featurelake.session import scratch_path
+from featurelake.session import scratch_path, stage
 from featurelake.tables import read_table
 
 SIDE = 28
@@ -288,13 +288,17 @@ def digit_tuning_search_job(spark: SparkSession, tables_dir: str, root: str | No
     staged = os.path.join(root, "roles")
     roles.write.mode("overwrite").parquet(staged)
     roles = spark.read.parquet(staged)
-    records = train_all.join(roles, "record_id")
     # Tensor records of both parts, one folder per role.
-    (records.withColumn("status", record_status()).where(F.col("status") == "written")
-     .select("record_id", "role", "height", "width", "depth", "label", "image_raw")
-     .write.mode("overwrite").partitionBy("role").parquet(os.path.join(root, "records")))
-    examples = spread_examples(records.where(F.col("role") == "train"), "image_raw", "label")
-    check_rows = _network_inputs(records.where(F.col("role") == "validation"))
+    records = (train_all.join(roles, "record_id").withColumn("status", record_status())
+               .where(F.col("status") == "written")
+               .select("record_id", "height", "width", "depth", "label", "image_raw", "role"))
+    folder = os.path.join(root, "records")
+    records.write.mode("overwrite").partitionBy("role").parquet(folder)
+    written = spark.read.schema(records.schema).parquet(folder)
+    examples = spread_examples(written.where(F.col("role") == "train"), "image_raw", "label")
+    # every trial scores the few held-out records, which lie in one file or two
+    check_rows = stage(_network_inputs(written.where(F.col("role") == "validation"))
+                       .repartition(spark.sparkContext.defaultParallelism), "held-out")
 
     def run_trial(trial: int, params: dict) -> tuple[float, str]:
         model = _fit_network(examples, passes, params["learning_rate"], seed + trial)
