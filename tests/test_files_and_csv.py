@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import time
 
 import pytest
 
 from featurelake.operators.features import BAR_COLUMNS
 from featurelake.plans import bar_lake
-from featurelake.sources.csv import infer_column_types, scan_csv_by_header
+from featurelake.sources.csv import infer_column_types, scan_csv_by_header, write_if_nonempty
 from featurelake.sources.files import fetch_files, list_files, scan_text_files, sync_folder
 from featurelake.sources.json_docs import scan_json_documents
 
@@ -60,6 +61,23 @@ def test_lake_load_skips_empty_input(spark, tmp_dir):
     assert out.count() == 0 and os.listdir(f"{tmp_dir}/lake/raw") == ["keep.txt"]
 
 
+def test_guard_against_empty_input_reads_one_partition(spark, tmp_dir):
+    def noted(batches):
+        tempfile.mkstemp(dir=tmp_dir)  # one file for each time that a partition is read
+        yield from batches
+
+    rows = spark.range(0, 80, 1, 8).mapInArrow(noted, "id bigint")
+    with tempfile.TemporaryDirectory() as out:
+        assert write_if_nonempty(rows, f"{out}/rows") and spark.read.parquet(f"{out}/rows").count() == 80
+        assert len(os.listdir(tmp_dir)) == 1 + 8
+
+
+def test_guard_finds_rows_behind_empty_partitions(spark, tmp_dir):
+    rows = spark.range(0, 80, 1, 8).where("id = 79")
+    assert write_if_nonempty(rows, f"{tmp_dir}/rows") and spark.read.parquet(f"{tmp_dir}/rows").count() == 1
+    assert not write_if_nonempty(rows.where("id < 0"), f"{tmp_dir}/none") and not os.path.exists(f"{tmp_dir}/none")
+
+
 def make_tree(root, files):
     for path, (content, mtime) in files.items():
         full = os.path.join(root, path)
