conv_features: multiply windows in the order of memory

Symptom: The convolution took about four fifths of the job's CPU time, in Python.
Evidence: The product over the 5 x 5 windows took the channel before the place in the window, so each window was copied value by value. On one core an image took about 3.5 ms, of which the matrix product itself needs about 1 ms.
Fix: Windows keep the channels last, as they lie in memory, and go into one matrix product. Bias and ReLU follow the pooling, on a quarter of the values, which gives the same features.
Effect: at 1 GB of input CPU 2477 -> 1426 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 219 -> 122 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 13426 -> 9523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 588 -> 400 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 2415 -> 1777 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 227 -> 168 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,11 +27,12 @@ def _conv_relu_pool(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
     k = w.shape[0]
     pad = k // 2
     padded = np.pad(x, ((0, 0), (pad, pad), (pad, pad), (0, 0)))
-    windows = np.lib.stride_tricks.sliding_window_view(padded, (k, k), axis=(1, 2))  # (B, H, W, C, k, k)
-    out = np.einsum("byxcij,ijcf->byxf", windows, w, optimize=True) + b
-    out = np.maximum(out, 0.0)
+    # channels last, as in memory, so that the product copies runs of values instead of single ones
+    windows = np.lib.stride_tricks.sliding_window_view(padded, (k, k), axis=(1, 2)).transpose(0, 1, 2, 4, 5, 3)
+    out = np.tensordot(windows, w, axes=3)  # (B, H, W, k, k, C) and (k, k, C, F) -> (B, H, W, F)
     bsz, h, wd, f = out.shape
-    return out.reshape(bsz, h // 2, 2, wd // 2, 2, f).max(axis=(2, 4))
+    # bias and ReLU keep the order of values, so they can follow the maximum, on a quarter of the values
+    return np.maximum(out.reshape(bsz, h // 2, 2, wd // 2, 2, f).max(axis=(2, 4)) + b, 0.0)
 
 
 def conv_forward(images: np.ndarray, weights: dict[str, np.ndarray]) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from featurelake.functions.arrays import (one_hot, reshape_rows, scale_pixels, softmax, softmax_cross_entropy,
                                           top_class, unsigned_bytes)
-from featurelake.operators.conv import conv_forward
+from featurelake.operators.conv import conv_features, conv_forward
 from featurelake.operators.runs import best_trial, extract_log_metrics, latest_run_state
 from featurelake.plans.payloads import enrich_events, parse_profiles
 from featurelake.plans.responses import explode_csv_predictions, explode_json_predictions
@@ -63,6 +63,29 @@ def test_conv_forward_matches_loops():
         assert np.allclose(conv_forward(x[i:i + 1], w)[0], want)
 
 
+def test_conv_features_of_dark_and_repeated_images(spark):
+    rng = np.random.default_rng(1)
+    images = rng.integers(0, 256, (70, 8, 8))
+    images[3] = 0
+    images[69] = images[5]
+    w = {"w1": rng.normal(size=(5, 5, 1, 3)), "b1": np.array([-0.5, 0.0, 0.5]),
+         "w2": rng.normal(size=(5, 5, 3, 2)), "b2": np.array([0.25, -0.25])}
+
+    def layer(x, k, b):
+        padded = np.pad(x, ((0, 0), (2, 2), (2, 2), (0, 0)))
+        h = x.shape[1]
+        sums = sum(padded[:, i:i + h, j:j + h] @ k[i, j] for i in range(5) for j in range(5))
+        return np.maximum(sums + b, 0).reshape(len(x), h // 2, 2, h // 2, 2, -1).max(axis=(2, 4))
+
+    want = layer(layer(images[..., None] / 255.0, w["w1"], w["b1"]), w["w2"], w["b2"]).reshape(70, -1)
+    # every id stands for two images
+    rows = spark.createDataFrame([(i // 2, images[i].reshape(-1).tolist()) for i in range(70)],
+                                 "record_id bigint, pixels array<int>").coalesce(1)
+    got = conv_features(rows, "pixels", w, side=8).collect()
+    assert [r["record_id"] for r in got] == [i // 2 for i in range(70)]
+    assert np.allclose([r["features"] for r in got], want, rtol=1e-6, atol=1e-6)
+
+
 def test_latest_run_state_rules(spark):
     t0 = dt.datetime(2024, 1, 1, 10, 0, 0)
     later = t0 + dt.timedelta(seconds=1)
