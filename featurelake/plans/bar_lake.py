lake_catalog: register the lake's tables once

Symptom: The job registered the four lake tables and listed their columns twice.
Evidence: The training sets it builds first already come with catalog tables, and lake_catalog then replaced all of them with the same ones. Each round lists the folders and reads the CSV headers again.
Fix: bar_training_sets leaves the catalog alone when its database is None, and lake_catalog registers the tables itself, once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2442 -> 1671 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 5.06 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 388 -> 388 MB; at 6 GB of input CPU 12570 -> 8095 s, shuffle 19.75 -> 19.75 GB, spill 0.00 -> 0.00 GB, read 38.99 -> 31.62 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 377 -> 377 MB; with hot keys, at 1 GB of input CPU 2514 -> 1887 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 5.04 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 388 -> 388 MB.

@@ -61,15 +61,15 @@ def bar_lake_load(spark: SparkSession, src: str, lake: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bar_training_sets(spark: SparkSession, src: str, lake: str, seed: int = 42, database: str = "bar_lake",
+def bar_training_sets(spark: SparkSession, src: str, lake: str, seed: int = 42, database: str | None = "bar_lake",
                       weights=(0.6, 0.2, 0.2), max_files: int = 100) -> DataFrame:
     """The whole ETL job; returns one row per kept bar with its split and features.
 
     Raw copy -> features (codes counted over all rows) -> rows with any NULL
     feature dropped -> seeded 60/20/20 split by (file_path, line_no) -> a
     keyed feature table in the lake -> one CSV folder per split (header,
-    at most ``max_files`` files, replaced on re-run) -> catalog tables.
-    Nothing is written when the input has no rows.
+    at most ``max_files`` files, replaced on re-run) -> catalog tables, unless
+    ``database`` is None.  Nothing is written when the input has no rows.
     """
     staged_path = os.path.join(lake, "staged_lines")
     # Parse the CSV files once into a keyed Parquet stage; every later step
@@ -91,7 +91,8 @@ def bar_training_sets(spark: SparkSession, src: str, lake: str, seed: int = 42,
     table = spark.read.parquet(table_path)
     for name in SPLIT_NAMES:
         export_csv(table.where(F.col("split") == name).select(*FEATURE_COLUMNS), os.path.join(lake, name), max_files)
-    register_bar_lake(spark, lake, database)
+    if database is not None:
+        register_bar_lake(spark, lake, database)
     return table
 
 
@@ -105,7 +106,7 @@ def register_bar_lake(spark: SparkSession, lake: str, database: str = "bar_lake"
 
 def lake_catalog(spark: SparkSession, src: str, lake: str, database: str = "bar_lake", seed: int = 42) -> DataFrame:
     """Run the ETL, then list every registered column of the lake tables with its type."""
-    bar_training_sets(spark, src, lake, seed, database)
+    bar_training_sets(spark, src, lake, seed, database=None)
     return register_bar_lake(spark, lake, database)
 
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import types as T
 
+from featurelake.operators.features import BAR_COLUMNS
+from featurelake.plans import bar_lake
+from featurelake.sources import catalog
 from featurelake.sources.catalog import register_lake_tables
 
 
@@ -28,3 +33,22 @@ def test_rows_written_later_are_visible(spark, tmp_dir):
     assert [spark.table(f"catalog_test.{t}").count() for t in tables] == [8, 8]
     assert spark.table("catalog_test.text_rows").selectExpr("sum(share)").first()[0] == 3.25
     spark.sql("DROP DATABASE catalog_test CASCADE")
+
+
+def test_lake_catalog_registers_each_table_once(spark, tmp_dir, monkeypatch):
+    registered, register = [], catalog.register_folder
+
+    def noted(session, database, name, *args, **options):
+        registered.append(name)
+        register(session, database, name, *args, **options)
+
+    monkeypatch.setattr(catalog, "register_folder", noted)
+    os.makedirs(f"{tmp_dir}/src")
+    with open(f"{tmp_dir}/src/bars.csv", "w") as f:
+        f.write(",".join(BAR_COLUMNS) + "\n")
+        f.writelines(f"SEGA,AA1,FUT,10,12,9,10,5,2,2018-08-15,08:{minute:02}\n" for minute in range(60))
+    columns = bar_lake.lake_catalog(spark, f"{tmp_dir}/src", f"{tmp_dir}/lake", "catalog_once").collect()
+    assert registered == ["raw", "train", "validation", "test"]
+    assert [sum(c["table_name"] == t for c in columns) for t in registered] == [11] * 4
+    assert sum(spark.table(f"catalog_once.{t}").count() for t in registered[1:]) == 59
+    spark.sql("DROP DATABASE catalog_once CASCADE")
