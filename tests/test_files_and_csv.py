@@ -10,6 +10,7 @@ import pytest
 
 from featurelake.operators.features import BAR_COLUMNS
 from featurelake.plans import bar_lake
+from featurelake.sources import csv
 from featurelake.sources.csv import infer_column_types, scan_csv_by_header, write_if_nonempty
 from featurelake.sources.files import fetch_files, list_files, scan_text_files, sync_folder
 from featurelake.sources.json_docs import scan_json_documents
@@ -78,6 +79,31 @@ def test_guard_finds_rows_behind_empty_partitions(spark, tmp_dir):
     assert not write_if_nonempty(rows.where("id < 0"), f"{tmp_dir}/none") and not os.path.exists(f"{tmp_dir}/none")
 
 
+def test_training_sets_read_each_delivered_file_once(spark, tmp_dir, monkeypatch):
+    for i in range(8):
+        write(f"{tmp_dir}/src/{i}.csv", csv_text(BAR_COLUMNS, [[*LINE_A[:-1], f"{8 + i:02}:{m}"] for m in range(10, 40)]))
+    notes, mapper = f"{tmp_dir}/notes", csv._header_mapper
+    os.makedirs(notes)
+
+    def noting_mapper(columns, width):
+        run = mapper(columns, width)
+
+        def noted(batches):
+            tempfile.mkstemp(dir=notes)  # one file for each time that a delivered file is read
+            yield from run(batches)
+        return noted
+
+    monkeypatch.setattr(csv, "_header_mapper", noting_mapper)
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128MB")  # so that each partition has one file
+    try:
+        table = bar_lake.bar_training_sets(spark, f"{tmp_dir}/src", f"{tmp_dir}/lake", database=None)
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", cost)
+    assert table.count() == 8 * 30 - 1
+    assert len(os.listdir(notes)) == 8 + 1  # and one to see whether there are any lines
+
+
 def make_tree(root, files):
     for path, (content, mtime) in files.items():
         full = os.path.join(root, path)
